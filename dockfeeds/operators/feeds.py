@@ -26,11 +26,14 @@ def availability_rows(lines: DataFrame, on_fatal: str = P.QUARANTINE) -> DataFra
     """
     docs = P.documents(lines, AVAILABILITY, on_fatal)
     keep = tuple(c for c in LINE_COLUMNS if c in lines.columns) + ("updated_at_text", "updated_at")
-    rows = P.kept_entries(docs, keep)
-    av = J.text_map(F.col("e")["availability"])
-    rows = rows.withColumn("av", av)
+    return shape_availability(P.kept_entries(docs, keep))
+
+
+def shape_availability(rows: DataFrame) -> DataFrame:
+    """Typed availability columns from kept entries (``pos``, ``e`` and document columns)."""
+    rows = rows.withColumn("av", J.text_map(F.col("e")["availability"]))
     return rows.select(
-        *[c for c in LINE_COLUMNS if c in lines.columns],
+        *[c for c in LINE_COLUMNS if c in rows.columns],
         "pos",
         J.to_int_key(F.col("e")["id"]).alias("station_key"),
         F.col("e")["id"].alias("id_text"),
@@ -52,11 +55,15 @@ def metadata_rows(lines: DataFrame, on_fatal: str = P.QUARANTINE) -> DataFrame:
     """
     docs = P.documents(lines, STATIONS, on_fatal)
     keep = tuple(c for c in LINE_COLUMNS if c in lines.columns)
-    rows = P.kept_entries(docs, keep)
+    return shape_metadata(P.kept_entries(docs, keep))
+
+
+def shape_metadata(rows: DataFrame) -> DataFrame:
+    """Typed metadata columns from kept entries (``pos``, ``e`` and document columns)."""
     rows = rows.withColumn("center", J.text_map(F.col("e")["center"]))
     e = F.col("e")
     return rows.select(
-        *keep,
+        *[c for c in LINE_COLUMNS if c in rows.columns],
         "pos",
         J.to_int_key(e["id"]).alias("station_key"),
         e["id"].alias("id_text"),
@@ -106,8 +113,9 @@ def parse_envelope(lines: DataFrame) -> DataFrame:
 
 def wrap_single_value(lines: DataFrame) -> DataFrame:
     """Per document with a stations value: whether it was wrapped into a list, and its length."""
-    env = P.envelope(lines).where(
-        F.col("parsed") & F.col("stations_json").isNotNull() & (F.col("stations_json") != "null")
+    env = P.keep_where(
+        P.envelope(lines),
+        F.col("parsed") & F.col("stations_json").isNotNull() & (F.col("stations_json") != "null"),
     )
     wrapped = ~J.is_array_text(F.col("stations_json"))
     n = F.when(wrapped, F.lit(1)).otherwise(F.size(J.text_array(F.col("stations_json"))))
@@ -116,8 +124,9 @@ def wrap_single_value(lines: DataFrame) -> DataFrame:
 
 def explode_stations(lines: DataFrame) -> DataFrame:
     """One row per entry of every document's stations list, before any check on the entries."""
-    env = P.envelope(lines).where(
-        F.col("parsed") & F.col("stations_json").isNotNull() & (F.col("stations_json") != "null")
+    env = P.keep_where(
+        P.envelope(lines),
+        F.col("parsed") & F.col("stations_json").isNotNull() & (F.col("stations_json") != "null"),
     )
     exploded = env.select(
         "file_id", "line_no", F.posexplode(P.entry_texts(F.col("stations_json"))).alias("pos", "entry_json")
@@ -133,10 +142,8 @@ def explode_stations(lines: DataFrame) -> DataFrame:
 
 def object_entries(lines: DataFrame) -> DataFrame:
     """Object entries of every document, with their ordered field map ``e``."""
-    return (
-        explode_stations(lines)
-        .where(F.col("kind") == "object")
-        .withColumn("e", J.text_map(F.col("entry_json")))
+    return P.keep_where(explode_stations(lines), F.col("kind") == "object").withColumn(
+        "e", J.text_map(F.col("entry_json"))
     )
 
 
@@ -197,8 +204,8 @@ def flatten_center(lines: DataFrame) -> DataFrame:
 
 def stamp_updated_at(lines: DataFrame) -> DataFrame:
     """Per accepted availability document: the ``updated_at`` every one of its entries carries."""
-    docs = P.documents(lines, AVAILABILITY)
-    return docs.where(F.col("verdict") == "keep").select(
+    docs = P.keep_where(P.documents(lines, AVAILABILITY), F.col("verdict") == "keep")
+    return docs.select(
         "file_id",
         "line_no",
         F.col("ut_state").alias("state"),
@@ -233,7 +240,7 @@ def drop_bad_documents(lines: DataFrame, feed: str) -> DataFrame:
 
 def skip_null_entries(lines: DataFrame) -> DataFrame:
     """Per kept stations-feed document: entries, null entries and what is left after skipping."""
-    docs = P.documents(lines, STATIONS).where(F.col("verdict") == "keep")
+    docs = P.keep_where(P.documents(lines, STATIONS), F.col("verdict") == "keep")
     return docs.select(
         "file_id",
         "line_no",
@@ -245,7 +252,7 @@ def skip_null_entries(lines: DataFrame) -> DataFrame:
 
 def truncate_at_bad_entry(lines: DataFrame, feed: str) -> DataFrame:
     """Per kept document: where and why it was cut, whether that is fatal, and entries kept."""
-    docs = P.documents(lines, feed).where(F.col("verdict") == "keep")
+    docs = P.keep_where(P.documents(lines, feed), F.col("verdict") == "keep")
     return docs.select(
         "file_id",
         "line_no",
@@ -263,8 +270,12 @@ def reject_report(lines: DataFrame, feed: str) -> DataFrame:
     Columns: ``feed, file_id, path, line_no, pos, reason, fatal, raw``. For a dropped line
     ``raw`` is the line; for a cut it is the compact JSON of the entry that ended the document.
     """
-    docs = P.documents(lines, feed)
-    docs = docs.where((F.col("verdict") != "keep") | F.col("cut_pos").isNotNull())
+    return rejects_from_documents(P.documents(lines, feed), feed)
+
+
+def rejects_from_documents(docs: DataFrame, feed: str) -> DataFrame:
+    """The reject report of already parsed documents."""
+    docs = P.keep_where(docs, (F.col("verdict") != "keep") | F.col("cut_pos").isNotNull())
     dropped = F.col("verdict") != "keep"
     raw = F.when(dropped, F.col("value")).otherwise(
         F.element_at(P.entry_texts(F.col("stations_json")), F.col("cut_pos") + 1)

@@ -48,6 +48,17 @@ def check_feed(feed: str) -> str:
     return feed
 
 
+def keep_where(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``df`` meeting ``condition``, evaluated on ``df``'s computed columns as they are.
+
+    A plain filter over parsed columns would be pushed below the projection that parses, with
+    the parse copied into the filter and run twice per line. Routing the condition through an
+    outer generator keeps the filter above the parse.
+    """
+    flag = F.explode_outer(F.when(condition, F.array(F.lit(True))))
+    return df.select("*", flag.alias("_keep_row")).where(F.col("_keep_row")).drop("_keep_row")
+
+
 def envelope(lines: DataFrame) -> DataFrame:
     """Add ``parsed``, ``stations_json`` and ``updated_at_json`` to a line table.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,7 +37,8 @@ def build(master: str | None = None, app_name: str = "dockfeeds", **conf: str) -
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints, from ``spark.checkpoint.dir``.
 
-    Falls back to the directory set through ``SparkContext.setCheckpointDir``. Raises when
+    Falls back to the directory set through ``SparkContext.setCheckpointDir``, and for a
+    single-machine (``local``) session to a new folder on its disk. Raises on a cluster when
     neither is set, since job state must live on storage every executor can reach.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -45,6 +47,11 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its own disk is the only storage its tasks share.
+        local = tempfile.mkdtemp(prefix="dockfeeds-")
+        spark.sparkContext.setCheckpointDir(local)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
         "to storage that every executor can reach"
@@ -54,10 +61,18 @@ def shared_dir(spark: SparkSession) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has a target: the shared folder of the session."""
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/checkpoints")
+        base = shared_dir(spark)
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(base + "/checkpoints")
     return spark.sparkContext.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared folder, for one run's outputs."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """``df`` written to the shared checkpoint folder, with its lineage cut there."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
