@@ -12,7 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .operators import collection as CO
 from .operators import enrich as E
+from .operators import fetches as FE
+from .operators import observations as OB
+from .operators import stations as ST
 from .operators import feeds as FD
 from .operators import parse as P
 from .plans import enrichment as EN
@@ -220,3 +224,227 @@ def write_text(spark: SparkSession, base_dir: str) -> DataFrame:
     path = new_work_dir(spark, "lines")
     sinks.write_text(format_record(spark, base_dir), path)
     return sinks.read_text(spark, path)
+
+
+# ---------------------------------------------------------------- observations
+
+
+
+def distinct_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return OB.distinct_observations(availability(spark, base_dir))
+
+
+def _obs(spark, base_dir):
+    return OB.distinct_observations(availability(spark, base_dir))
+
+
+def latest_station_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    return OB.latest_station_status(_obs(spark, base_dir), metadata(spark, base_dir))
+
+
+def station_hourly_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
+    return OB.station_hourly_occupancy(_obs(spark, base_dir))
+
+
+def network_snapshot_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return OB.network_snapshot_totals(_obs(spark, base_dir))
+
+
+def network_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return OB.network_daily_summary(_obs(spark, base_dir), A.networks(spark, base_dir))
+
+
+def availability_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return OB.availability_changes(_obs(spark, base_dir))
+
+
+def inferred_checkouts_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return OB.inferred_checkouts_daily(availability_changes(spark, base_dir))
+
+
+def empty_full_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return OB.empty_full_episodes(_obs(spark, base_dir))
+
+
+def bikes_rolling_mean(spark: SparkSession, base_dir: str) -> DataFrame:
+    return OB.bikes_rolling_mean(_obs(spark, base_dir))
+
+
+def daily_station_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    return OB.daily_station_rank(_obs(spark, base_dir))
+
+
+def occupancy_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    return OB.occupancy_cube(_obs(spark, base_dir))
+
+
+def weekly_station_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return OB.weekly_station_counts(_obs(spark, base_dir))
+
+
+def offline_stations_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return OB.offline_stations_daily(_obs(spark, base_dir))
+
+
+def hour_of_week_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return OB.hour_of_week_profile(_obs(spark, base_dir), A.networks(spark, base_dir))
+
+
+def busiest_stations_topk(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    obs = _obs(spark, base_dir)
+    return OB.busiest_stations_topk(obs, OB.inferred_checkouts_daily(OB.availability_changes(obs)), k)
+
+
+def approx_busiest_stations(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
+    return OB.approx_busiest_stations(inferred_checkouts_daily(spark, base_dir), k)
+
+
+def rebalancing_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return OB.rebalancing_candidates(_obs(spark, base_dir))
+
+
+def approx_distinct_stations_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return OB.approx_distinct_stations_daily(_obs(spark, base_dir))
+
+
+def approx_bikes_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return OB.approx_bikes_quantiles(_obs(spark, base_dir))
+
+
+# ---------------------------------------------------------------- stations
+
+
+def station_metadata_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ST.station_metadata_history(metadata(spark, base_dir))
+
+
+def station_renames(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ST.station_renames(station_metadata_history(spark, base_dir))
+
+
+def asof_enriched_availability(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ST.asof_enriched_availability(availability(spark, base_dir), station_metadata_history(spark, base_dir))
+
+
+def capacity_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ST.capacity_mismatch(asof_enriched_availability(spark, base_dir))
+
+
+def out_of_service_with_bikes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ST.out_of_service_with_bikes(asof_enriched_availability(spark, base_dir))
+
+
+def unmatched_availability_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ST.unmatched_availability_ids(availability(spark, base_dir), metadata(spark, base_dir))
+
+
+def metadata_only_stations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ST.metadata_only_stations(availability(spark, base_dir), metadata(spark, base_dir))
+
+
+def station_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ST.station_lifecycle(availability(spark, base_dir), metadata(spark, base_dir))
+
+
+def id_format_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ST.id_format_variants(availability(spark, base_dir), metadata(spark, base_dir))
+
+
+def station_title_lookup(spark: SparkSession, base_dir: str, query: str = "") -> DataFrame:
+    """Titles matching ``query`` (every title for the empty query)."""
+    return ST.station_title_lookup(metadata(spark, base_dir), query)
+
+
+def metadata_coverage_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ST.metadata_coverage_daily(_joined(spark, base_dir))
+
+
+# ---------------------------------------------------------------- collection health
+
+
+def _stamped_docs(spark, base_dir, feed=AVAILABILITY):
+    return CO.stamped_documents(_lines(spark, base_dir, feed), feed)
+
+
+def stalled_feed_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CO.stalled_feed_runs(_stamped_docs(spark, base_dir))
+
+
+def collection_gaps(spark: SparkSession, base_dir: str, threshold_seconds: int = 3600) -> DataFrame:
+    return CO.collection_gaps(A.availability_files(spark, base_dir), threshold_seconds)
+
+
+def feed_lag_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CO.feed_lag_stats(_stamped_docs(spark, base_dir))
+
+
+def late_arriving_files(spark: SparkSession, base_dir: str, threshold_seconds: int = 3600) -> DataFrame:
+    return _both(lambda s, b, f: CO.late_arriving_files(A.feed_files(s, b, f), f, threshold_seconds), spark, base_dir)
+
+
+def files_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _both(lambda s, b, f: CO.files_per_hour(A.feed_files(s, b, f), f), spark, base_dir)
+
+
+def duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _both(lambda s, b, f: CO.duplicate_documents(_lines(s, b, f)), spark, base_dir)
+
+
+def updated_at_format_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CO.updated_at_format_audit(_stamped_docs(spark, base_dir))
+
+
+def schema_drift_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CO.schema_drift_fields(availability(spark, base_dir), AVAILABILITY).unionByName(
+        CO.schema_drift_fields(metadata(spark, base_dir), STATIONS)
+    )
+
+
+def reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    rejects = _both(
+        lambda s, b, f: FD.rejects_from_documents(P.documents(_lines(s, b, f), f), f, with_network=True),
+        spark,
+        base_dir,
+    )
+    return CO.reject_summary(rejects)
+
+
+# ---------------------------------------------------------------- collector payloads
+
+
+def filter_extensions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return FE.filter_extensions(A.fetches(spark, base_dir))
+
+
+def timestamped_name(spark: SparkSession, base_dir: str) -> DataFrame:
+    return FE.timestamped_name(A.fetches(spark, base_dir))
+
+
+def fetch_status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return FE.fetch_status_summary(A.fetches(spark, base_dir))
+
+
+def payload_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return FE.payload_repeats(A.fetches(spark, base_dir))
+
+
+def archive_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive accepted payloads into a fresh folder; return the manifest."""
+    manifest = FE.archive_manifest(A.fetches(spark, base_dir))
+    path = new_work_dir(spark, "archive")
+    FE.write_archive(manifest, path)
+    return manifest.select(*FE.MANIFEST_COLUMNS)
+
+
+def enrich_from_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive the fetch log, then enrich the archived availability with archived metadata."""
+    work = new_work_dir(spark, "from_archive")
+    manifest = FE.archive_manifest(A.fetches(spark, base_dir))
+    FE.write_archive(manifest, work + "/archive")
+    stored = spark.read.parquet(work + "/archive")
+    avail = FE.archived_files(stored, AVAILABILITY)
+    stations = FE.archived_files(stored, STATIONS)
+    result = EN.run(
+        avail, stations, "files", output_path=work + "/out", rejects_path=work + "/rejects", on_fatal=P.QUARANTINE
+    )
+    return result.enrichment.rows.withColumnRenamed("file_id", "fetch_id")

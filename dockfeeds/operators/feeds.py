@@ -273,8 +273,8 @@ def reject_report(lines: DataFrame, feed: str) -> DataFrame:
     return rejects_from_documents(P.documents(lines, feed), feed)
 
 
-def rejects_from_documents(docs: DataFrame, feed: str) -> DataFrame:
-    """The reject report of already parsed documents."""
+def rejects_from_documents(docs: DataFrame, feed: str, with_network: bool = False) -> DataFrame:
+    """The reject report of already parsed documents (optionally with the file's network)."""
     docs = P.keep_where(docs, (F.col("verdict") != "keep") | F.col("cut_pos").isNotNull())
     dropped = F.col("verdict") != "keep"
     raw = F.when(dropped, F.col("value")).otherwise(
@@ -283,6 +283,7 @@ def rejects_from_documents(docs: DataFrame, feed: str) -> DataFrame:
     return docs.select(
         F.lit(feed).alias("feed"),
         "file_id",
+        *(["network"] if with_network else []),
         "path",
         "line_no",
         F.when(~dropped, F.col("cut_pos")).alias("pos"),
