@@ -20,10 +20,12 @@ from .operators import stations as ST
 from .operators import feeds as FD
 from .operators import parse as P
 from .plans import enrichment as EN
+from .plans import outputs as OU
 from .plans import sinks
 from .schema import AVAILABILITY, STATIONS
 from .session import new_work_dir
 from .sources import archive as A
+from .sources import compact as CP
 from .sources import files as FS
 
 
@@ -448,3 +450,61 @@ def enrich_from_archive(spark: SparkSession, base_dir: str) -> DataFrame:
         avail, stations, "files", output_path=work + "/out", rejects_path=work + "/rejects", on_fatal=P.QUARANTINE
     )
     return result.enrichment.rows.withColumnRenamed("file_id", "fetch_id")
+
+
+# ---------------------------------------------------------------- outputs, compaction, periods
+
+
+
+def route_output(spark: SparkSession, base_dir: str, formats: tuple[str, ...] = ("files", "TABLE")) -> DataFrame:
+    """Run the job once per format name, each into its one sink; one summary row per run."""
+    work = new_work_dir(spark, "routed")
+    avail, stations = _files(spark, base_dir)
+    database = "dockfeeds_" + work.rsplit("-", 1)[-1]
+    routed = [
+        OU.route_output(avail, stations, fmt, f"{work}/out-{i}", database, f"routed_{i}", f"{work}/warehouse")
+        for i, fmt in enumerate(formats)
+    ]
+    return OU.routed_summary(spark, routed)
+
+
+def dump_stages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the three stage folders and return their lines with the stage name."""
+    paths = OU.dump_stages(availability(spark, base_dir), metadata(spark, base_dir), new_work_dir(spark, "stages"))
+    return OU.read_stages(spark, paths)
+
+
+def compact_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Split both feeds' files into compact documents and write the compacted files."""
+    work = new_work_dir(spark, "compacted")
+    for feed in (AVAILABILITY, STATIONS):
+        CP.write_compacted(A.feed_files(spark, base_dir, feed), f"{work}/{feed}")
+    return _both(
+        lambda s, b, f: CP.compact_documents(A.feed_files(s, b, f)).select("file_id", "doc_no", "doc", "error"),
+        spark,
+        base_dir,
+    )
+
+
+def pack_small_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rewrite both feeds' files as one partitioned line table and read it back."""
+    path = new_work_dir(spark, "packed")
+    lines = _both(lambda s, b, f: CP.packed_lines(A.feed_files(s, b, f), f), spark, base_dir)
+    CP.write_packed(lines, path)
+    return spark.read.parquet(path).select("feed", "network", "capture_date", "file_id", "path", "line_no", "value")
+
+
+def enrich_selected_period(
+    spark: SparkSession, base_dir: str, availability_period: str = "2020-09", metadata_period: str = "2020-09"
+) -> DataFrame:
+    """The job over the availability and metadata files whose stamps fall in the given periods."""
+    FS.validate_period(availability_period)
+    FS.validate_period(metadata_period)
+    avail = FS.select_snapshots(A.availability_files(spark, base_dir), AVAILABILITY, availability_period)
+    stations = FS.select_snapshots(A.station_files(spark, base_dir), STATIONS, metadata_period)
+    work = new_work_dir(spark, "selected")
+    result = EN.run(
+        avail.drop("captured_at"), stations.drop("captured_at"), "files", output_path=work + "/out",
+        rejects_path=work + "/rejects", on_fatal=P.QUARANTINE,
+    )
+    return result.enrichment.rows
