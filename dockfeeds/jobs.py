@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from .operators import collection as CO
 from .operators import enrich as E
 from .operators import fetches as FE
+from .operators import geo as GE
+from .operators import models as MO
 from .operators import observations as OB
 from .operators import stations as ST
 from .operators import feeds as FD
@@ -508,3 +510,42 @@ def enrich_selected_period(
         rejects_path=work + "/rejects", on_fatal=P.QUARANTINE,
     )
     return result.enrichment.rows
+
+
+# ---------------------------------------------------------------- geometry and models
+
+
+def _meta_one(spark: SparkSession, base_dir: str) -> DataFrame:
+    return E.first_metadata(metadata(spark, base_dir), extra=("network", "e"))
+
+
+def station_nearest_neighbors(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    return GE.station_nearest_neighbors(_meta_one(spark, base_dir), k)
+
+
+def station_proximity_components(spark: SparkSession, base_dir: str, meters: float = 300.0) -> DataFrame:
+    return GE.station_proximity_components(_meta_one(spark, base_dir), meters)
+
+
+def station_kmeans_clusters(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    return GE.station_kmeans_clusters(_meta_one(spark, base_dir), k)
+
+
+def empty_station_alternatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    return GE.empty_station_alternatives(_obs(spark, base_dir), _meta_one(spark, base_dir))
+
+
+def station_bounds_area(spark: SparkSession, base_dir: str) -> DataFrame:
+    return GE.station_bounds_area(_meta_one(spark, base_dir))
+
+
+def empty_next_hour_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    return MO.empty_next_hour_model(_obs(spark, base_dir))
+
+
+def bikes_next_hour_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return MO.bikes_next_hour_forecast(_obs(spark, base_dir))
+
+
+def station_usage_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return MO.station_usage_profiles(_obs(spark, base_dir), A.networks(spark, base_dir))
