@@ -366,8 +366,8 @@ def metadata_coverage_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- collection health
 
 
-def _stamped_docs(spark, base_dir, feed=AVAILABILITY):
-    return CO.stamped_documents(_lines(spark, base_dir, feed), feed)
+def _stamped_docs(spark, base_dir, feed=AVAILABILITY, exact_envelope=False):
+    return CO.stamped_documents(_lines(spark, base_dir, feed), feed, exact_envelope)
 
 
 def stalled_feed_runs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -395,7 +395,7 @@ def duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def updated_at_format_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return CO.updated_at_format_audit(_stamped_docs(spark, base_dir))
+    return CO.updated_at_format_audit(_stamped_docs(spark, base_dir, exact_envelope=True))
 
 
 def schema_drift_fields(spark: SparkSession, base_dir: str) -> DataFrame:

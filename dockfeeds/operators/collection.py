@@ -19,9 +19,9 @@ def _stamp_day(col: str = "stamp"):
     return F.coalesce(F.to_date(F.col(col)), F.lit(NO_STAMP_DAY).cast("date"))
 
 
-def stamped_documents(lines: DataFrame, feed: str = AVAILABILITY) -> DataFrame:
+def stamped_documents(lines: DataFrame, feed: str = AVAILABILITY, exact_envelope: bool = False) -> DataFrame:
     """Parsed documents with the path stamp of their file."""
-    docs = P.documents(lines, feed)
+    docs = P.documents(lines, feed, exact_envelope=exact_envelope)
     return docs.withColumn("stamp", path_stamp(F.col("path")))
 
 

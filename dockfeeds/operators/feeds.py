@@ -277,9 +277,9 @@ def rejects_from_documents(docs: DataFrame, feed: str, with_network: bool = Fals
     """The reject report of already parsed documents (optionally with the file's network)."""
     docs = P.keep_where(docs, (F.col("verdict") != "keep") | F.col("cut_pos").isNotNull())
     dropped = F.col("verdict") != "keep"
-    raw = F.when(dropped, F.col("value")).otherwise(
-        F.element_at(P.entry_texts(F.col("stations_json")), F.col("cut_pos") + 1)
-    )
+    # Lines read by the fast path keep no stations text; a cut one is read again for its entry.
+    stations = F.coalesce(F.col("stations_json"), J.value_text(J.text_map(F.col("value")), "stations"))
+    raw = F.when(dropped, F.col("value")).otherwise(F.element_at(P.entry_texts(stations), F.col("cut_pos") + 1))
     return docs.select(
         F.lit(feed).alias("feed"),
         "file_id",

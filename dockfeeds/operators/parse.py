@@ -97,8 +97,9 @@ def _with_updated_at(docs: DataFrame) -> DataFrame:
 def _with_raw_entries(docs: DataFrame) -> DataFrame:
     """Add ``_raw_entries``: ``array<struct<pos, kind, e>>``; a non-array value is one entry.
 
-    Most documents hold only objects and nulls, which one ``array<map>`` parse reads. Others fall
-    back to reading item texts first and each object item second.
+    Documents read by the fast path already hold their entries as maps. Others hold only
+    objects and nulls, which one ``array<map>`` parse reads, or fall back to reading item texts
+    first and each object item second.
     """
     st = F.col("stations_json")
     stations = F.when(F.col("parsed") & (st != "null"), st)
@@ -125,11 +126,43 @@ def _with_raw_entries(docs: DataFrame) -> DataFrame:
         )
     )
     raw = F.coalesce(
+        F.transform(F.col("_fast")["stations"], from_map),
         F.transform("_maps", from_map),
         F.transform("_texts", from_text),
         F.when(stations.isNotNull(), scalar),
     )
-    return docs.withColumn("_raw_entries", raw).drop("_listed", "_maps", "_texts")
+    return docs.withColumn("_raw_entries", F.when(F.col("parsed"), raw)).drop("_listed", "_maps", "_texts", "_fast")
+
+
+def fast_envelope(lines: DataFrame) -> DataFrame:
+    """Parse every line once with a typed envelope; fall back to the exact reading only where
+    that parse cannot stand for it.
+
+    The typed parse reads ``stations`` straight into entry maps. It is trusted when it succeeds
+    on an object line and ``stations`` is a list; then a missing and a JSON-null ``updated_at``
+    both read as NULL, which the document rules treat alike. Any other line (a parse error, a
+    single-object or null ``stations``) goes through :func:`envelope`'s map reading, so
+    ``stations_json`` is set only for those lines.
+    """
+    schema = "stations array<map<string,string>>, updated_at string, _corrupt_record string"
+    opts = {**J.JSON_OPTIONS, "columnNameOfCorruptRecord": "_corrupt_record"}
+    staged = lines.withColumn("_is_obj", F.col("value").rlike(J.STARTS_WITH_OBJECT))
+    staged = staged.withColumn("_typed", F.when(F.col("_is_obj"), F.from_json(F.col("value"), schema, opts)))
+    ok = F.coalesce(
+        F.col("_typed").isNotNull() & F.col("_typed")["_corrupt_record"].isNull() & F.col("_typed")["stations"].isNotNull(),
+        F.lit(False),
+    )
+    staged = staged.withColumn("_fast_ok", ok)
+    staged = staged.withColumn("_env", F.when(F.col("_is_obj") & ~F.col("_fast_ok"), J.text_map(F.col("value"))))
+    return staged.select(
+        *lines.columns,
+        (F.col("_fast_ok") | F.col("_env").isNotNull()).alias("parsed"),
+        J.value_text(F.col("_env"), "stations").alias("stations_json"),
+        F.when(F.col("_fast_ok"), F.col("_typed")["updated_at"])
+        .otherwise(J.value_text(F.col("_env"), "updated_at"))
+        .alias("updated_at_json"),
+        F.when(F.col("_fast_ok"), F.col("_typed")).alias("_fast"),
+    )
 
 
 def entry_texts(stations_json: Column) -> Column:
@@ -161,17 +194,23 @@ def _entry_checks(x: Column, feed: str) -> tuple[Column, Column]:
     return pre, bad_id
 
 
-def documents(lines: DataFrame, feed: str, on_fatal: str = QUARANTINE) -> DataFrame:
+def documents(lines: DataFrame, feed: str, on_fatal: str = QUARANTINE, exact_envelope: bool = False) -> DataFrame:
     """Every line with its verdict and, for kept documents, its classified and cut entries.
 
     Adds ``parsed, stations_json, updated_at_json, verdict`` and, per document, ``entries``
     (``array<struct<pos, kind, e, pre, bad_id>>``), ``n_entries``, ``n_null``, ``cut_pos``,
     ``cut_reason``, ``fatal``, ``kept`` (entries emitted) and the ``updated_at`` columns.
-    In fail mode a fatal cut raises as soon as its document is read.
+    In fail mode a fatal cut raises as soon as its document is read. With ``exact_envelope``
+    every line takes the map reading, so ``stations_json`` is set for all of them and a missing
+    ``updated_at`` reads differently from a JSON-null one.
     """
     check_feed(feed)
     check_on_fatal(on_fatal)
-    docs = _with_raw_entries(_with_updated_at(envelope(lines)))
+    if exact_envelope:
+        env = envelope(lines).withColumn("_fast", F.lit(None).cast("struct<stations:array<map<string,string>>>"))
+    else:
+        env = fast_envelope(lines)
+    docs = _with_raw_entries(_with_updated_at(env))
     ut_missing = F.col("updated_at_json").isNull() | (F.col("updated_at_json") == "null")
     verdict = (
         F.when(~F.col("parsed"), F.lit("not_json"))

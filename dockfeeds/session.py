@@ -7,9 +7,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job assumes: UTC timestamps and adaptive execution with skew-join splitting.
+# Settings every job assumes: UTC timestamps, adaptive execution with skew-join splitting, and
+# smaller scan splits: archive tables hold text that expands several times when decoded and is
+# parsed at a few MB per second per core, so splits are sized by compressed bytes well below the
+# default, and small tables still spread over every core.
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.files.maxPartitionBytes": str(64 * 1024 * 1024),
+    "spark.sql.files.openCostInBytes": str(256 * 1024),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
