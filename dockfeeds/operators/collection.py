@@ -163,3 +163,46 @@ def reject_summary(rejects: DataFrame) -> DataFrame:
         F.countDistinct("file_id").alias("n_files"),
         F.count(F.when(F.col("fatal"), 1)).alias("n_fatal"),
     )
+
+
+_STAMPED_FILES = """
+WITH files AS (
+    SELECT 'availability' AS feed, file_id, network, path, modified_at, size_bytes FROM avail_files
+    UNION ALL
+    SELECT 'stations' AS feed, file_id, network, path, modified_at, size_bytes FROM station_files
+), stamped AS (
+    SELECT *, try_strptime(regexp_extract(regexp_extract(path, '[^/]*$'),
+                                          '^([0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{6})-', 1),
+                           '%Y-%m-%d-%H%M%S') AS stamp
+    FROM files
+)
+"""
+
+# DuckDB statement of the late-file listing (threshold one hour), used to check the Spark job.
+LATE_ARRIVING_FILES_SQL = _STAMPED_FILES + """
+SELECT feed, file_id, network, stamp, modified_at,
+       epoch_us(modified_at) // 1000000 - epoch_us(stamp) // 1000000 AS delay_seconds
+FROM stamped
+WHERE stamp IS NULL OR epoch_us(modified_at) // 1000000 - epoch_us(stamp) // 1000000 > 3600
+"""
+
+# DuckDB statement of files, bytes and late files per feed, network and stamp hour.
+FILES_PER_HOUR_SQL = _STAMPED_FILES + """
+SELECT feed, network, date_trunc('hour', stamp) AS hour, count(*) AS n_files, sum(size_bytes) AS n_bytes,
+       count(*) FILTER (WHERE epoch_us(modified_at) // 1000000 - epoch_us(stamp) // 1000000 > 3600) AS n_late
+FROM stamped
+GROUP BY ALL
+"""
+
+# DuckDB statement of collection gaps over one hour between consecutive availability stamps.
+COLLECTION_GAPS_SQL = _STAMPED_FILES + """
+, distinct_stamps AS (
+    SELECT DISTINCT network, stamp FROM stamped WHERE feed = 'availability' AND stamp IS NOT NULL
+), paired AS (
+    SELECT network, stamp, lag(stamp) OVER (PARTITION BY network ORDER BY stamp) AS prev FROM distinct_stamps
+)
+SELECT network, prev AS gap_start, stamp AS gap_end,
+       epoch_us(stamp) // 1000000 - epoch_us(prev) // 1000000 AS gap_seconds
+FROM paired
+WHERE prev IS NOT NULL AND epoch_us(stamp) // 1000000 - epoch_us(prev) // 1000000 > 3600
+"""

@@ -177,3 +177,12 @@ def payload_repeats(fetches: DataFrame) -> DataFrame:
         .cast("bigint")
         .alias("seconds_since_previous"),
     )
+
+
+# DuckDB statement of the extension check over the fetch log, used to check the Spark job.
+FILTER_EXTENSIONS_SQL = """
+SELECT fetch_id, requested_name,
+       coalesce(contains(requested_name, '.')
+                AND lower(regexp_extract(requested_name, '[^.]*$')) IN ('txt', 'json'), false) AS accepted
+FROM fetches
+"""

@@ -82,3 +82,39 @@ def select_snapshots(
     return selected.where(name.startswith(period + "-") & captured.isNotNull()).withColumn(
         "captured_at", captured
     )
+
+
+# DuckDB statement of the line scan over both feeds' file tables, used to check the Spark job.
+SCAN_FEED_LINES_SQL = """
+WITH files AS (
+    SELECT file_id, path, body FROM avail_files
+    UNION ALL
+    SELECT file_id, path, body FROM station_files
+), pieces AS (
+    SELECT file_id, path, string_split(body, chr(10)) AS parts FROM files
+), numbered AS (
+    SELECT file_id, path, len(parts) AS n, unnest(parts) AS piece, generate_subscripts(parts, 1) AS line_no
+    FROM pieces
+)
+SELECT file_id, path, CAST(line_no AS INTEGER) AS line_no,
+       CASE WHEN line_no < n THEN regexp_replace(piece, chr(13) || '$', '') ELSE piece END AS value
+FROM numbered
+WHERE NOT (line_no = n AND piece = '')
+"""
+
+# DuckDB statement of the snapshot selection for the year 2020 over both feeds.
+SELECT_SNAPSHOTS_SQL = """
+WITH files AS (
+    SELECT file_id, network, path FROM avail_files
+    UNION ALL
+    SELECT file_id, network, path FROM station_files
+), named AS (
+    SELECT *, regexp_extract(path, '[^/]*$') AS name FROM files
+), stamped AS (
+    SELECT *, try_strptime(regexp_extract(name, '^([0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{6})-', 1), '%Y-%m-%d-%H%M%S')
+           AS captured_at
+    FROM named
+)
+SELECT file_id, network, path, captured_at FROM stamped
+WHERE starts_with(name, '2020-') AND captured_at IS NOT NULL
+"""
