@@ -14,11 +14,24 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it has fewer partitions than the cluster has cores.
+
+    A small table of large text rows can sit in one Parquet row group, which Spark cannot split,
+    so its whole parse would run in one task. Hashing such a table on ``file_id`` costs one
+    shuffle of a small input; a scan that is already wide is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, "file_id")
+    return df
+
+
 def feed_files(spark: SparkSession, base_dir: str, feed: str) -> DataFrame:
     """Stored files of one feed: ``file_id, network, path, modified_at, size_bytes, body``."""
     if feed not in FILE_TABLES:
         raise ValueError(f"unknown feed {feed!r}; expected {AVAILABILITY!r} or {STATIONS!r}")
-    return table(spark, base_dir, FILE_TABLES[feed]).select(*FILE_COLUMNS)
+    return spread(table(spark, base_dir, FILE_TABLES[feed]).select(*FILE_COLUMNS))
 
 
 def availability_files(spark: SparkSession, base_dir: str) -> DataFrame:
