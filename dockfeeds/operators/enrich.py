@@ -79,7 +79,8 @@ def lookup_join(
     return left.join(right, on, how)
 
 
-def _prefixed(df: DataFrame, prefix: str, keep: tuple[str, ...]) -> DataFrame:
+def prefixed(df: DataFrame, prefix: str, keep: tuple[str, ...]) -> DataFrame:
+    """All columns renamed with ``prefix`` except those in ``keep``."""
     return df.select(*[F.col(c).alias(c if c in keep else prefix + c) for c in df.columns])
 
 
@@ -91,7 +92,7 @@ def left_lookup_join(
     Keys compare as numbers, so id text ``0003012`` matches ``3012``. Keys without an
     observation give no row; an observation without metadata keeps NULL ``meta_`` columns.
     """
-    right = _prefixed(meta_one, "meta_", ("station_key",))
+    right = prefixed(meta_one, "meta_", ("station_key",))
     return lookup_join(availability, right, "station_key", "left", max_broadcast_rows)
 
 
