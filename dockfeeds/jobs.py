@@ -549,3 +549,8 @@ def bikes_next_hour_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def station_usage_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return MO.station_usage_profiles(_obs(spark, base_dir), A.networks(spark, base_dir))
+
+
+def empty_minutes_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Minutes per station and day spent with no bikes, weighted by time between observations."""
+    return OB.empty_minutes_daily(_obs(spark, base_dir))

@@ -319,3 +319,30 @@ def approx_bikes_quantiles(obs: DataFrame, accuracy: int = 10000) -> DataFrame:
         "network", "day", "n_obs",
         F.col("_q")[0].cast("bigint").alias("p50_bikes"), F.col("_q")[1].cast("bigint").alias("p90_bikes"),
     )
+
+
+def empty_minutes_daily(obs: DataFrame, max_gap_seconds: int = 1800) -> DataFrame:
+    """Time-weighted emptiness per station and day.
+
+    Each valid observation holds until the station's next valid one, for at most
+    ``max_gap_seconds`` (longer silences count as unknown, not empty). The held time goes to
+    the day the observation was taken.
+    """
+    v = valid_observations(obs).select("station_key", "updated_at", "bikes")
+    paired = SQ.with_previous(v, ["station_key"], ["updated_at"], ["bikes"], F.to_date("updated_at"))
+    held = F.least(
+        F.lit(max_gap_seconds).cast("double"),
+        (F.unix_micros("updated_at") - F.unix_micros("prev_updated_at")) / F.lit(1e6),
+    )
+    spans = paired.where(F.col("prev_updated_at").isNotNull()).select(
+        "station_key", F.to_date("prev_updated_at").alias("day"), (held / 60).alias("minutes"),
+        (F.col("prev_bikes") == 0).alias("was_empty"),
+    )
+    daily = spans.groupBy("station_key", "day").agg(
+        F.count(F.lit(1)).alias("n_spans"),
+        F.sum(F.when(F.col("was_empty"), F.col("minutes")).otherwise(F.lit(0.0))).alias("empty_minutes"),
+        F.sum("minutes").alias("covered_minutes"),
+    )
+    return daily.withColumn(
+        "empty_share", F.when(F.col("covered_minutes") > 0, F.col("empty_minutes") / F.col("covered_minutes"))
+    )

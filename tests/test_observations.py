@@ -104,3 +104,21 @@ def test_rolling_mean_and_quantiles(odd):
             target = math.ceil(qq * n)
             ok = [vals[i - 1] for i in range(max(1, target - math.ceil(0.01 * n)), min(n, target + math.ceil(0.01 * n)) + 1)]
             assert got_v in ok
+
+
+def test_empty_minutes_daily(odd):
+    df, rows = odd
+    obs = _expected_obs(df)
+    v = obs[obs.valid].sort_values(["station_key", "updated_at"])
+    want = {}
+    for key, g in v.groupby("station_key"):
+        ts, bikes = list(g.updated_at), list(g.bikes)
+        for i in range(1, len(ts)):
+            held = min(1800.0, (ts[i] - ts[i - 1]).total_seconds()) / 60
+            k = (key, ts[i - 1].date())
+            e, c = want.get(k, (0.0, 0.0))
+            want[k] = (e + (held if bikes[i - 1] == 0 else 0.0), c + held)
+    got = {(r.station_key, r.day): (r.empty_minutes, r.covered_minutes) for r in OB.empty_minutes_daily(OB.distinct_observations(rows)).collect()}
+    assert set(got) == set(want)
+    for k, (e, c) in want.items():
+        assert math.isclose(got[k][0], e, abs_tol=1e-6) and math.isclose(got[k][1], c, abs_tol=1e-6)
