@@ -186,3 +186,68 @@ def document_cuts(files, feed):
             kept, cut, reason = walk(doc, feed)
             out.append((file_id, line_no, v, cut, reason, len(kept)))
     return out
+
+
+FIXED = (
+    "id", "in_service", "title", "subtitle", "number_of_locks", "station_center_lat", "station_center_lon",
+    "availability_bikes", "availability_locks", "availability_overflow_capacity", "updated_at",
+)
+
+
+def text_value(v) -> str:
+    """A merged-record value as text: strings bare, JSON null as null, nested as compact JSON."""
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, str):
+        return v
+    if isinstance(v, (int, float)):
+        return repr(v)
+    return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+
+
+def _records(files, feed):
+    """(key, record, order) for every kept entry; record is an insertion-ordered dict."""
+    out = []
+    for file_id, path, body in files:
+        for line_no, line in enumerate(lines_of(body), start=1):
+            doc = parse_document(line)
+            if verdict(doc, feed) != "keep":
+                continue
+            kept, _, _ = walk(doc, feed)
+            for pos, e in kept:
+                rec = dict(e)
+                rec["id"] = json_text(e["id"])
+                if feed == "availability":
+                    av = e.get("availability", {})
+                    for k, f in (("availability_bikes", "bikes"), ("availability_locks", "locks"),
+                                 ("availability_overflow_capacity", "overflow_capacity")):
+                        rec[k] = av[f] if f in av else ""
+                    rec.pop("availability", None)
+                    ut = doc["updated_at"]
+                    rec["updated_at"] = ut[0] if isinstance(ut, list) else ut
+                else:
+                    c = e.get("center", {})
+                    rec["station_center_lat"] = c["latitude"] if "latitude" in c else ""
+                    rec["station_center_lon"] = c["longitude"] if "longitude" in c else ""
+                    rec.pop("center", None)
+                    rec.pop("bounds", None)
+                out.append((int_key(rec["id"]), rec, (path, file_id, line_no, pos)))
+    return out
+
+
+def merged_lines(avail_files, station_files):
+    """Text lines of the whole job: eleven empty fields, availability on top, metadata on top."""
+    first = {}
+    for key, rec, order in _records(station_files, "stations"):
+        if key not in first or order < first[key][0]:
+            first[key] = (order, rec)
+    lines = []
+    for key, rec, _ in _records(avail_files, "availability"):
+        merged = {k: "" for k in FIXED}
+        merged.update(rec)
+        if key in first:
+            merged.update(first[key][1])
+        lines.append("{" + ", ".join(f"{k}={text_value(v)}" for k, v in merged.items()) + "}")
+    return lines

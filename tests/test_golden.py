@@ -79,3 +79,18 @@ def test_one_record_per_station_however_many_snapshots(spark):
     run = EN.prepare(files_df(spark, [avail]), files_df(spark, metas, feed="stations", start_id=50), persist=False)
     titles = [r.title for r in run.rows.collect()]
     assert titles == ["first", "first"]
+
+
+def test_text_lines_match_plain_python_merge_on_odd_archive(spark, data_dir):
+    import feed_oracle as O
+    from dockfeeds.sources import archive
+
+    base = data_dir + "/odd"
+    avail, meta = archive.availability_files(spark, base), archive.station_files(spark, base)
+    run = EN.prepare(avail, meta, persist=False)
+    got = sorted(r.line for r in run.lines.collect())
+    rows = lambda df: [(r.file_id, r.path, r.body) for r in df.select("file_id", "path", "body").collect()]
+    want = sorted(O.merged_lines(rows(avail), rows(meta)))
+    assert len(got) == len(want)
+    diff = [(g, w) for g, w in zip(got, want) if g != w]
+    assert not diff, diff[:3]
