@@ -140,7 +140,7 @@ def overlay_merge(joined: DataFrame) -> DataFrame:
 def cogroup_by_station(availability: DataFrame, metadata: DataFrame) -> DataFrame:
     """Per station key in either feed: record counts and the sorted record ids of each feed.
 
-    The reference lists are part of the output, so a key's row grows with its history; counts
+    The lists of record ids are part of the output, so a key's row grows with its history; counts
     are computed with partial aggregation.
     """
     def refs(df: DataFrame, feed: str) -> DataFrame:

@@ -82,7 +82,7 @@ def test_one_record_per_station_however_many_snapshots(spark):
 
 
 def test_text_lines_match_plain_python_merge_on_odd_archive(spark, data_dir):
-    import feed_oracle as O
+    import plain_rules as O
     from dockfeeds.sources import archive
 
     base = data_dir + "/odd"

@@ -6,7 +6,7 @@ import math
 import pandas as pd
 import pytest
 
-import feed_oracle as O
+import plain_rules as O
 from dockfeeds.operators import feeds as FD
 from dockfeeds.operators import observations as OB
 from dockfeeds.sources import archive

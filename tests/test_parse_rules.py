@@ -4,7 +4,7 @@ plain-Python statement of the rules over the whole odd-rows archive."""
 import pytest
 from conftest import files_df
 
-import feed_oracle as O
+import plain_rules as O
 from dockfeeds.operators import feeds as FD
 from dockfeeds.operators import parse as P
 from dockfeeds.sources import archive
@@ -109,7 +109,7 @@ def test_reject_report_accounts_for_lines(spark):
     assert report == {(1, "null_entry", 1, "null"), (2, "not_json", None, "<html>error</html>"), (3, "no_stations", None, doc("[]"))}
 
 
-def _oracle_compare(spark, base, feed):
+def _compare_with_plain_rules(spark, base, feed):
     files = archive.feed_files(spark, base, feed)
     bodies = [(r.file_id, r.body) for r in files.select("file_id", "body").collect()]
     if feed == "availability":
@@ -128,4 +128,4 @@ def _oracle_compare(spark, base, feed):
 
 @pytest.mark.parametrize("feed", ["availability", "stations"])
 def test_matches_plain_python_rules_on_odd_archive(spark, data_dir, feed):
-    _oracle_compare(spark, data_dir + "/odd", feed)
+    _compare_with_plain_rules(spark, data_dir + "/odd", feed)
