@@ -177,8 +177,13 @@ def keyed_line(rows: DataFrame, feed: str) -> DataFrame:
 
 
 def metadata_lookup(meta_rows: DataFrame) -> DataFrame:
-    """``first_metadata`` with the record's field map and center, as the merge needs them."""
-    return first_metadata(meta_rows, extra=("e", "center"))
+    """``first_metadata`` with the record's field map and center, as the merge needs them.
+
+    ``center`` and ``bounds`` never reach a merged record, so they leave the field map before
+    the shuffle; outline rings are most of a stations feed's bytes.
+    """
+    slim = meta_rows.withColumn("e", F.map_filter("e", lambda k, v: ~k.isin("center", "bounds")))
+    return first_metadata(slim, extra=("e", "center"))
 
 
 __all__ = [
