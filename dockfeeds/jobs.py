@@ -10,7 +10,6 @@ written output reads back as.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .operators import collection as CO
 from .operators import enrich as E
