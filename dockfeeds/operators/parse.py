@@ -232,9 +232,11 @@ def documents(lines: DataFrame, feed: str, on_fatal: str = QUARANTINE, exact_env
         "entries", F.when(F.col("verdict") == "keep", F.transform("_raw_entries", checked))
     ).drop("_raw_entries")
     docs = docs.withColumn("n_entries", F.size("entries").cast("int"))
-    first_bad = F.array_position(
-        F.transform("entries", lambda x: x["pre"].isNotNull() | x["bad_id"].isNotNull()), True
+    docs = docs.withColumn(
+        "_first_bad",
+        F.array_position(F.transform("entries", lambda x: x["pre"].isNotNull() | x["bad_id"].isNotNull()), True),
     )
+    first_bad = F.col("_first_bad")
     if feed == AVAILABILITY:
         # An empty updated_at list ends the document at its first entry, unless an earlier
         # check already fails there.
@@ -276,7 +278,7 @@ def documents(lines: DataFrame, feed: str, on_fatal: str = QUARANTINE, exact_env
         "*",
         F.size(F.filter("entries", lambda x: x["kind"] == "null")).cast("int").alias("n_null"),
         kept.alias("kept"),
-    ).drop("_n_keep")
+    ).drop("_n_keep", "_first_bad")
 
 
 def kept_entries(docs: DataFrame, keep: tuple[str, ...]) -> DataFrame:
