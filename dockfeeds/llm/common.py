@@ -13,7 +13,10 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 # One pass of word hashing handles about this many bytes of text, or one longer document.
 CHUNK_BYTES = 1 << 20
 
-_IS_SPACE = np.isin(np.arange(256), np.frombuffer(WHITE_SPACE.encode(), np.uint8))
+# Bytes that separate words: white space, or also ASCII punctuation.
+WHITE_GAPS = np.isin(np.arange(256), np.frombuffer(WHITE_SPACE.encode(), np.uint8))
+PUNCTUATION_GAPS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
 _powers = {True: np.ones(1, np.uint64), False: np.ones(1, np.uint64)}
@@ -45,33 +48,40 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def _hash_chunk(texts: list[bytes]) -> list[np.ndarray]:
+def _hash_chunk(texts: list[bytes], gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
-    space = _IS_SPACE[data]
-    edges = np.flatnonzero(np.diff(space, prepend=True))
+    edges = np.flatnonzero(np.diff(gaps[data], prepend=True))
     starts, ends = edges[::2], edges[1::2]
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * _powers_of_base(len(data), False), out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * _powers_of_base(len(data), True)[starts])
-    cuts = np.cumsum([len(t) + 1 for t in texts])[:-1]
-    return np.split(hashes, np.searchsorted(starts, cuts))
+    cuts = np.cumsum([0, *(len(t) + 1 for t in texts)])
+    return hashes, np.searchsorted(starts, cuts)
 
 
-def word_hashes(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
-    """64-bit hashes of each text's words, with A-Z lower-cased; no text gives no words.
+def word_hash_chunks(
+    texts: Iterable[str | None], gaps: np.ndarray = WHITE_GAPS
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """64-bit hashes of the texts' words with A-Z lower-cased, a chunk of texts at a time.
 
-    Words are maximal runs of characters other than space and ``\\t`` to ``\\r``. A word's hash is a
-    polynomial over its bytes, read off running sums, so a chunk of documents takes a few array
-    passes and no Python step per word.
+    Each chunk is (hashes, bounds); text ``i`` of the chunk has ``hashes[bounds[i]:bounds[i + 1]]``. No
+    text gives no words. Words are runs of bytes outside ``gaps``; a word's hash is a polynomial over
+    its bytes, read off running sums, so a chunk takes a few array passes and no step per word.
     """
     chunk: list[bytes] = []
     size = 0
     for text in texts:
         data = (text or "").encode("utf-8", "replace").lower()
         if chunk and size + len(data) > CHUNK_BYTES:
-            yield from _hash_chunk(chunk)
+            yield _hash_chunk(chunk, gaps)
             chunk, size = [], 0
         chunk.append(data)
         size += len(data) + 1
     if chunk:
-        yield from _hash_chunk(chunk)
+        yield _hash_chunk(chunk, gaps)
+
+
+def word_hashes(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+    """The word hashes of each text, words being separated by white space; see ``word_hash_chunks``."""
+    for hashes, bounds in word_hash_chunks(texts):
+        yield from np.split(hashes, bounds[1:-1])

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
+from .benchmark_leaks import find_leaks
 from .host_rules import apply_quality_rules
 from .html_text import extract_main_text
 from .packing import pack_sequences
@@ -71,6 +72,11 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, with the item and where it stands."""
+    return find_leaks(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
 def tokenizer_file() -> str:
     """The 50k byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
