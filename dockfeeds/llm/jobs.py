@@ -12,6 +12,7 @@ from ..session import shared_dir
 from .benchmark_leaks import find_leaks
 from .host_rules import apply_quality_rules
 from .html_text import extract_main_text
+from .near_duplicates import near_duplicates
 from .packing import pack_sequences
 from .quality import score_quality, train_quality_model
 from .repeated_lines import drop_repeated_lines
@@ -77,6 +78,12 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     return find_leaks(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
 
 
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's group of texts that share four fifths of their word pairs."""
+    out = near_duplicates(_table(spark, base_dir, "documents"), shingle_words=2, percent=80)
+    return out.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def tokenizer_file() -> str:
     """The 50k byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
