@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +21,8 @@ from .common import mix, stored, word_hashes
 BANDS, BAND_HASHES = 36, 6
 # Signatures are compared this many hashes at a time.
 BATCH = 24
-# Members of a bucket that one task compares with the bucket's unlinked documents.
-BLOCK_MEMBERS = 4096
+# Rows of a bucket or group that one task compares with as many others.
+BLOCK_ROWS = 4096
 
 _draw = np.random.default_rng(7)
 _FACTORS = _draw.integers(1, 2**32, BANDS * BAND_HASHES, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
@@ -57,14 +58,14 @@ def _steps(similarity: float, miss: float) -> list[tuple[int, int]]:
     return [(n, fewest_matches(similarity, miss, n)) for n in range(BATCH, BANDS * BAND_HASHES + 1, BATCH)]
 
 
-def _survivors(one: np.ndarray, many: np.ndarray, steps: list[tuple[int, int]]) -> np.ndarray:
-    """Places in ``many`` of the signatures that stay in the race against ``one`` to the end."""
+def _survivors(one: np.ndarray, many: np.ndarray, steps: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``many`` of the signatures that stay in the race against ``one``, and their equal hashes."""
     left, equal, done = np.arange(len(many)), np.zeros(len(many), np.int64), 0
     for n, least in steps:
         equal = equal + (many[left, done:n] == one[done:n]).sum(axis=1)
         alive = equal >= least
         left, equal, done = left[alive], equal[alive], n
-    return left
+    return left, equal
 
 
 def sketch(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
@@ -95,6 +96,11 @@ def sketch(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> D
     return source.mapInPandas(work, schema)
 
 
+def _overlaps(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    shared = len(np.intersect1d(one, other, assume_unique=True))
+    return 100 * shared >= percent * (len(one) + len(other) - shared)
+
+
 def _confirmed(pairs: DataFrame, nodes: DataFrame, shingle_words: int, percent: int, miss: float) -> DataFrame:
     """The pairs (``a``, ``b``) whose full shingle sets are alike enough; most others end at a few hashes."""
     steps = _steps(percent / 100, miss)
@@ -107,13 +113,11 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, shingle_words: int, percent:
             links = []
             for a, b, a_sig, b_sig, a_text, b_text in batch.itertuples(index=False, name=None):
                 one, other = np.frombuffer(a_sig, np.uint16), np.frombuffer(b_sig, np.uint16)
-                if not len(_survivors(one, other[None], steps)):
+                if not len(_survivors(one, other[None], steps)[0]):
                     continue
                 if a != last:
                     last, known = a, shingle_set(next(word_hashes([a_text])), shingle_words)
-                new = shingle_set(next(word_hashes([b_text])), shingle_words)
-                shared = len(np.intersect1d(known, new, assume_unique=True))
-                if 100 * shared >= percent * (len(known) + len(new) - shared):
+                if _overlaps(known, shingle_set(next(word_hashes([b_text])), shingle_words), percent):
                     links.append((a, b))
             if links:
                 yield pd.DataFrame(links, columns=["a", "b"])
@@ -121,42 +125,88 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, shingle_words: int, percent:
     return both.mapInPandas(check, "a binary, b binary")
 
 
-def _unsettled(members: DataFrame, labels: DataFrame, nodes: DataFrame, percent: int, miss: float) -> DataFrame:
-    """Pairs of a bucket that no link joins yet, were not compared, and pass the signature test.
+def _meetings(visitors: DataFrame, hosts: DataFrame, keys: list[str], meet) -> DataFrame:
+    """Links that ``meet`` finds between the visitors and the hosts of each key, both in blocks.
 
-    Only documents outside the group of their bucket's centre can give such pairs. They meet the
-    bucket's other members in blocks, so a task holds a bounded number of signatures.
+    A task holds at most about ``BLOCK_ROWS`` rows of either side, however many a key has.
+    """
+    count = lambda rows, name: rows.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias(name))
+    blocks = count(visitors, "v_blocks").join(count(hosts, "h_blocks"), keys)
+    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    sides = []
+    for rows, v, h in ((visitors, own("v_blocks"), every("h_blocks")), (hosts, every("v_blocks"), own("h_blocks"))):
+        placed = rows.join(blocks, keys).select("*", v.alias("v"), h.alias("h")).drop("v_blocks", "h_blocks")
+        # New names for each side, since both may come from one table.
+        placed = placed.toDF(*[f"{c}{len(sides)}" if c in (*keys, "v", "h") else c for c in placed.columns])
+        sides.append(placed.groupBy(*[f"{k}{len(sides)}" for k in (*keys, "v", "h")]))
+    return sides[0].cogroup(sides[1]).applyInPandas(meet, "a binary, b binary").distinct()
+
+
+def _nearest_apart(members: DataFrame, labels: DataFrame, nodes: DataFrame, percent: int, miss: float) -> DataFrame:
+    """For documents apart from their bucket's centre, the two nearest members of each other group there.
+
+    Nearest means most equal hashes, among those that pass the signature test. All members of groups
+    of one or two documents are thereby covered.
     """
-    known = members.join(labels.toDF("node", "label"), "node", "left").withColumn("label", F.coalesce("label", "node"))
-    sizes = known.groupBy("bucket").agg(
+    known = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    centres = known.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("size"),
         F.max(F.when(F.col("node") == F.col("centre"), F.col("label"))).alias("centre_label"),
         F.min("label").alias("low"), F.max("label").alias("high"),
-    ).where("size > 2 and low != high").withColumn("blocks", F.ceil(F.col("size") / BLOCK_MEMBERS))
-    rows = known.join(sizes.select("bucket", "blocks", "centre_label"), "bucket").where("node != centre").join(
-        nodes.select("node", "signature"), "node"
-    )
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")
-    inside = rows.select("bucket", block, "node", "label", "signature")
-    outside = rows.where("label != centre_label").select(
-        "bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "node", "label", "signature"
-    ).toDF("of_bucket", "of_block", "node", "label", "signature")
+    ).where("size > 2 and low != high")
+    rows = known.join(centres.select("bucket", "centre_label"), "bucket").where("node != centre")
+    rows = rows.join(nodes.select("node", "signature"), "node").select("bucket", "node", "label", "signature", "centre_label")
     steps = _steps(percent / 100, miss)
 
-    def meet(lone: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+    def meet(apart: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
         pairs = []
-        if len(lone) and len(others):
+        if len(apart) and len(others):
             many = np.frombuffer(b"".join(others["signature"]), np.uint16).reshape(len(others), -1)
-            names, labels = others["node"].tolist(), others["label"].to_numpy()
-            for node, label, signature in zip(lone["node"], lone["label"], lone["signature"]):
-                for i in _survivors(np.frombuffer(signature, np.uint16), many, steps):
-                    if labels[i] != label:
+            names, groups = others["node"].tolist(), others["label"].tolist()
+            for node, label, signature in zip(apart["node"], apart["label"], apart["signature"]):
+                alive, equal = _survivors(np.frombuffer(signature, np.uint16), many, steps)
+                taken: Counter = Counter()
+                for i in alive[np.argsort(-equal, kind="stable")]:
+                    if groups[i] != label and taken[groups[i]] < 2:
+                        taken[groups[i]] += 1
                         pairs.append((min(node, names[i]), max(node, names[i])))
         return pd.DataFrame(pairs, columns=["a", "b"])
 
-    return outside.groupBy("of_bucket", "of_block").cogroup(inside.groupBy("bucket", "block")).applyInPandas(
-        meet, "a binary, b binary"
-    ).distinct()
+    return _meetings(rows.where("label != centre_label"), rows, ["bucket"], meet)
+
+
+def _links_to_groups(
+    members: DataFrame, labels: DataFrame, nodes: DataFrame, shingle_words: int, percent: int, miss: float
+) -> DataFrame:
+    """Links between groups of three or more and the other documents that share a bucket with them.
+
+    Such a document visits the whole group and is compared in place, signatures first and full sets
+    after, until one member proves alike enough.
+    """
+    large = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size")).where("size > 2").select("label")
+    known = members.join(labels, "node", "left")
+    groups = known.join(large, "label").select("bucket", F.col("label").alias("visited")).distinct()
+    visits = known.join(groups, "bucket").where(~F.col("label").eqNullSafe(F.col("visited")))
+    visitors = visits.select("node", "visited").distinct().join(nodes, "node")
+    hosts = labels.join(large, "label").withColumnRenamed("label", "visited").join(nodes, "node")
+    steps = _steps(percent / 100, miss)
+
+    def meet(guests: pd.DataFrame, group: pd.DataFrame) -> pd.DataFrame:
+        links = []
+        if len(guests) and len(group):
+            many = np.frombuffer(b"".join(group["signature"]), np.uint16).reshape(len(group), -1)
+            sets = [shingle_set(w, shingle_words) for w in word_hashes(group["text"])]
+            for node, signature, words in zip(guests["node"], guests["signature"], word_hashes(guests["text"])):
+                alive, equal = _survivors(np.frombuffer(signature, np.uint16), many, steps)
+                own = shingle_set(words, shingle_words)
+                for i in alive[np.argsort(-equal, kind="stable")]:
+                    if _overlaps(own, sets[i], percent):
+                        links.append((node, group["node"].iloc[i]))
+                        break
+        return pd.DataFrame(links, columns=["a", "b"])
+
+    return _meetings(visitors, hosts, ["visited"], meet)
 
 
 def near_duplicates(
@@ -177,7 +227,7 @@ def near_duplicates(
     Documents with equal sets become one node. Nodes that share a MinHash band fall into a bucket; a
     bucket's members are compared with its centre, the node that shares most buckets overall, so a
     group of any size costs one comparison per member. Members that stay apart from the centre's group
-    then meet the rest of their buckets. A comparison goes through the signatures in batches and stops
+    then meet their nearest neighbours in the bucket, and after that whole groups they share one with. A comparison goes through the signatures in batches and stops
     once the chance of reaching ``percent`` falls below ``miss``; survivors are confirmed on full sets.
 
     Defined cases: texts without words have no shingles and are linked with nothing; shorter texts are
@@ -206,14 +256,16 @@ def near_duplicates(
 
     near_centre = members.where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
     links = stored(_confirmed(near_centre, nodes, shingle_words, percent, miss), "links")
-    labels = connected_components(links)
-    rest = stored(_unsettled(members, labels, nodes, percent, miss), "unsettled-pairs")
+    labels = connected_components(links).toDF("node", "label")
+    apart = stored(_nearest_apart(members, labels, nodes, percent, miss), "nearest-apart")
+    if not apart.isEmpty():
+        links = stored(links.unionByName(_confirmed(apart, nodes, shingle_words, percent, miss)), "links")
+        labels = connected_components(links).toDF("node", "label")
+    rest = stored(_links_to_groups(members, labels, nodes, shingle_words, percent, miss), "links-to-groups")
     if not rest.isEmpty():
-        more = stored(_confirmed(rest, nodes, shingle_words, percent, miss), "more-links")
-        if not more.isEmpty():
-            labels = connected_components(links.unionByName(more))
+        labels = connected_components(links.unionByName(rest)).toDF("node", "label")
 
-    grouped = sketches.select("id", "text_key", "n_shingles", "node").join(labels.toDF("node", "label"), "node", "left")
+    grouped = sketches.select("id", "text_key", "n_shingles", "node").join(labels, "node", "left")
     grouped = stored(grouped.withColumn("label", F.coalesce("label", "node")).drop("node"), "grouped-documents")
     names = grouped.where("label is not null").groupBy("label").agg(F.min("id").alias("smallest"))
     component = F.when(F.col("label").isNull(), F.col("id")).otherwise(F.col("smallest"))
