@@ -17,7 +17,7 @@ from .common import PUNCTUATION_GAPS, mix, stored, word_hash_chunks
 # Items whose lengths differ by less than this factor share a window size.
 SIZE_STEP = 1.25
 # Slots of the two filters that every task gets: at most this many numbers, however many items there are.
-FILTER_SLOTS = 1 << 20
+FILTER_SLOTS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -50,19 +50,17 @@ class Search:
         """
         steps = int(1.6 * self.window(size_class))
         draw = np.random.default_rng([size_class, self.sampled])
-        out = np.empty((len(starts), self.repetitions), np.int64)
-        for r in range(self.repetitions):
-            factors = draw.integers(1, 2**63, steps, dtype=np.uint64) | np.uint64(1)
-            chosen = set(draw.choice(steps, min(self.sampled, steps), replace=False).tolist())
-            at = starts.copy()
-            key = np.full(len(starts), size_class * 1000 + r, np.uint64)
-            for step in range(max(chosen) + 1):
-                word = np.where(at < ends, words[np.minimum(at, len(words) - 1)], np.uint64(0))
-                if step in chosen:
-                    key = mix(key * np.uint64(0x9E3779B97F4A7C15) + word)
-                at += ((word * factors[step]) >> np.uint64(63)).astype(np.int64)
-            out[:, r] = key.view(np.int64)
-        return out
+        factors = draw.integers(1, 2**63, (steps, self.repetitions), dtype=np.uint64) | np.uint64(1)
+        order = draw.random((steps, self.repetitions)).argsort(axis=0)
+        chosen = order < self.sampled
+        at = np.repeat(starts[:, None], self.repetitions, axis=1)
+        key = np.repeat(np.arange(self.repetitions, dtype=np.uint64)[None] + np.uint64(size_class * 1000), len(starts), axis=0)
+        for step in range(steps):
+            word = np.where(at < ends[:, None], words[np.minimum(at, len(words) - 1)], np.uint64(0))
+            if (now := chosen[step]).any():
+                key[:, now] = mix(key[:, now] * np.uint64(0x9E3779B97F4A7C15) + word[:, now])
+            at += ((word * factors[step]) >> np.uint64(63)).astype(np.int64)
+        return key.view(np.int64)
 
 
 def _items(benchmark: DataFrame, search: Search, item_col: str, text_col: str) -> DataFrame:
@@ -100,21 +98,27 @@ def _slot(values: np.ndarray) -> np.ndarray:
     return (values.astype(np.int64, copy=False) & (FILTER_SLOTS - 1)).astype(np.int64)
 
 
+def word_pairs(words: np.ndarray) -> np.ndarray:
+    """A hash of each word and the next; one fewer than there are words."""
+    return mix(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:]).view(np.int64)
+
+
 def _windows(words, bounds, known, known_keys, search: Search, classes: list[int]):
     """(text, first word, window end, keys) of windows that may hold an item.
 
-    A passage within ``e`` edits of an item has at most ``2 e`` words that no item has, and a best match
-    begins with a word of the item, so other windows are passed over without being embedded.
+    An edit makes at most two new pairs of neighbouring words. A passage within ``e`` edits of an item
+    thus has at most ``2 e`` pairs that no item has; other windows are passed over without being
+    embedded.
     """
-    foreign = ~known[_slot(words.view(np.int64))]
+    foreign = ~known[_slot(word_pairs(words))]
     count = np.concatenate([[0], np.cumsum(foreign)])
-    begins = np.flatnonzero(~foreign)
+    begins = np.arange(len(words))
     text_of = np.searchsorted(bounds, begins, side="right") - 1
     ends = bounds[text_of + 1]
     for c in classes:
         size, edits = search.window(c), search.edits(c)
         stop = np.minimum(begins + size, ends)
-        may = (count[stop] - count[begins] <= 2 * edits) & (stop - begins >= size - edits)
+        may = (count[stop - 1] - count[begins] <= 2 * edits) & (stop - begins >= size - edits)
         if may.any():
             keys = search.keys(words, begins[may], stop[may], c)
             hit = known_keys[_slot(keys)]
@@ -174,9 +178,8 @@ def find_leaks(
     search = Search(max_edits, repetitions, sampled, min_words)
     items = _items(benchmark, search, item_col, item_text_col)
     classes = sorted(r["size_class"] for r in items.select("size_class").distinct().collect())
-    words = _item_words(items)
     filters = docs.sparkSession.sparkContext.broadcast(
-        (_slots(words), _slots(items.select(F.explode("keys").alias("value"))))
+        (_slots(_item_pairs(items)), _slots(items.select(F.explode("keys").alias("value"))))
     )
     source = docs.select(F.col(id_col).alias("found_in"), F.lower(F.col(text_col)).alias("text"))
     schema = T.StructType(
@@ -222,13 +225,13 @@ def find_leaks(
     )
 
 
-def _item_words(items: DataFrame) -> DataFrame:
-    """Every word hash of every item as ``value``."""
+def _item_pairs(items: DataFrame) -> DataFrame:
+    """The hash of every pair of neighbouring words of every item as ``value``."""
 
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for packed in batch["item_words"]:
-                yield pd.DataFrame({"value": np.frombuffer(packed, np.int64)})
+                yield pd.DataFrame({"value": word_pairs(np.frombuffer(packed, np.uint64))})
 
     return items.select("item_words").mapInPandas(unpack, "value long")
 

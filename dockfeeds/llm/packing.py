@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -13,10 +14,35 @@ from pyspark.sql import types as T
 from .common import stored
 
 
+class _Index:
+    """Sets of members by number, with the smallest number in use from a given one on."""
+
+    def __init__(self):
+        self.members: dict[int, set[int]] = defaultdict(set)
+        self.used = 0  # bit n is set while number n has members
+
+    def add(self, number: int, member: int) -> None:
+        self.members[number].add(member)
+        self.used |= 1 << number
+
+    def discard(self, number: int, member: int) -> None:
+        self.members[number].discard(member)
+        if not self.members[number]:
+            self.used &= ~(1 << number)
+
+    def from_(self, number: int) -> Iterator[int]:
+        """Members by rising number, starting at ``number``."""
+        while rest := self.used >> number:
+            number += (rest & -rest).bit_length() - 1
+            yield from self.members[number]
+            number += 1
+
+
 class _Bins:
-    """Bins of one group of pieces, with an index from a length to where a piece of it would fit.
+    """Bins of one group of pieces, with an index of where a piece of some length would fit.
 
     ``reach`` of a piece is its own length plus its bin's free space: what could stand in its place.
+    Full bins can't gain, so only underfull ones are in the indexes.
     """
 
     def __init__(self, lengths: np.ndarray, capacity: int):
@@ -24,19 +50,12 @@ class _Bins:
         self.capacity = capacity
         self.items: list[set[int]] = []
         self.free: list[int] = []
-        self.by_free: dict[int, set[int]] = defaultdict(set)
-        self.by_reach: dict[int, set[int]] = defaultdict(set)
+        self.by_free, self.by_reach = _Index(), _Index()
         self.bin_of = [-1] * len(self.lengths)
 
-    def _index(self, b: int, add: bool) -> None:
-        change = set.add if add else set.discard
-        change(self.by_free[self.free[b]], b)
-        for i in self.items[b]:
-            change(self.by_reach[self.lengths[i] + self.free[b]], i)
-
     def replace(self, b: int, out: list[int], new: list[int]) -> None:
         """Take pieces ``out`` from bin ``b`` and put pieces ``new`` in."""
-        self._index(b, False)
+        self.hide(b)
         for i in out:
             self.items[b].discard(i)
             self.free[b] += self.lengths[i]
@@ -44,29 +63,32 @@ class _Bins:
             self.items[b].add(i)
             self.free[b] -= self.lengths[i]
             self.bin_of[i] = b
-        self._index(b, True)
+        if self.items[b] and self.free[b]:
+            self.by_free.add(self.free[b], b)
+            for i in self.items[b]:
+                self.by_reach.add(self.lengths[i] + self.free[b], i)
+
+    def hide(self, b: int) -> None:
+        """Take bin ``b`` out of the indexes."""
+        self.by_free.discard(self.free[b], b)
+        for i in self.items[b]:
+            self.by_reach.discard(self.lengths[i] + self.free[b], i)
 
     def open(self) -> int:
         self.items.append(set())
         self.free.append(self.capacity)
-        self.by_free[self.capacity].add(len(self.items) - 1)
         return len(self.items) - 1
 
     def fitting(self, length: int, but: int) -> int | None:
         """The fullest bin other than ``but`` with room for ``length``."""
-        for room in range(length, self.capacity):
-            for b in self.by_free.get(room, ()):
-                if b != but:
-                    return b
-        return None
+        return next((b for b in self.by_free.from_(length) if b != but), None)
 
     def exchange(self, length: int, but: int) -> int | None:
         """A shorter piece elsewhere whose place holds ``length``, leaving the least room."""
-        for reach in range(length, self.capacity + 1):
-            for i in self.by_reach.get(reach, ()):
-                if self.lengths[i] < length and self.bin_of[i] != but:
-                    return i
-        return None
+        if length > self.capacity:
+            return None
+        found = (i for i in self.by_reach.from_(length) if self.lengths[i] < length and self.bin_of[i] != but)
+        return next(found, None)
 
     def lighten(self, b: int) -> bool:
         """Make another bin fuller at the cost of bin ``b``; false if no move, swap or pair does.
@@ -102,19 +124,21 @@ def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
 
     Pieces go, longest first, to the fullest bin with room. Then the emptiest bin is emptied: its
     pieces move to other bins, or one or two of them change places with one shorter piece, each time
-    making the other bin fuller. The search ends at the first bin that it can't empty.
+    making the other bin fuller. The search ends at the first bin that it can't empty, or once
+    the bins are as few as the tokens can fill.
     """
     bins = _Bins(lengths, capacity)
     for i in np.argsort(-lengths, kind="stable").tolist():
-        to = bins.fitting(bins.lengths[i], -1) if bins.lengths[i] < capacity else None
+        to = bins.fitting(bins.lengths[i], -1)
         bins.replace(bins.open() if to is None else to, [], [i])
     emptiest = sorted(range(len(bins.items)), key=lambda b: (-bins.free[b], b))
-    for b in emptiest:
+    # No arrangement takes fewer bins than the tokens fill, so there may be none or few to empty.
+    spare = len(bins.items) - -(-int(lengths.sum()) // capacity)
+    for b in emptiest[:spare]:
         while bins.items[b] and bins.free[b] and bins.lighten(b):
             pass
         if bins.items[b]:
             break
-        bins.by_free[bins.free[b]].discard(b)  # an emptied bin takes no more pieces
     offsets = np.zeros(len(lengths), np.int64)
     for items in bins.items:
         place = 0

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LEVEL = 3
+# The dictionary of a label without samples.
+NO_TEXT = b"\n" * 8
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,7 @@ def _dictionary(samples: list[bytes], size: int) -> bytes:
     try:
         return zstandard.train_dictionary(size, samples).as_bytes()
     except zstandard.ZstdError:
-        return b"\n".join(samples)[-size:] or b"\n" * 8
+        return b"\n".join(samples)[-size:].ljust(8, b"\n")
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:
@@ -80,7 +82,7 @@ def train_quality_model(
 
     The sample is drawn by a hash of the id, so it is the same in every run. Half of it, in one block
     of at most ``block_chars`` per document, trains the two dictionaries; whole texts of the other half
-    fit the calibration. Only blocks and size differences reach the driver. Null labels, ids and texts
+    fit the calibration. Only dictionaries and size differences reach the driver. Null labels, ids and texts
     are left out. With no rows of a label its dictionary is empty and scores rest on the other's.
     """
     draw = F.xxhash64(F.lit("quality sample"), "id")
@@ -98,13 +100,17 @@ def train_quality_model(
     # Any block of a long text may serve, not only its first.
     blocks = F.ceil(F.char_length("text") / block_chars)
     nth = F.pmod(F.xxhash64(F.lit("quality block"), "id"), blocks)
-    cut = (
-        labelled.where("half = 0")
-        .select("label", F.substring(F.col("text"), (nth * block_chars + 1).cast("int"), F.lit(block_chars)).alias("block"))
-        .collect()
+    cut = labelled.where("half = 0").select(
+        "label", F.substring(F.col("text"), (nth * block_chars + 1).cast("int"), F.lit(block_chars)).alias("block")
     )
-    parts = {k: sorted(r["block"].encode("utf-8", "replace") for r in cut if r["label"] == k) for k in (0, 1)}
-    model = QualityModel(_dictionary(parts[1], dictionary_bytes), _dictionary(parts[0], dictionary_bytes))
+
+    def train(rows: pd.DataFrame) -> pd.DataFrame:
+        samples = sorted(b.encode("utf-8", "replace") for b in rows["block"])
+        return pd.DataFrame({"label": rows["label"].iloc[:1], "dictionary": [_dictionary(samples, dictionary_bytes)]})
+
+    trained = cut.groupBy("label").applyInPandas(train, "label int, dictionary binary").collect()
+    dictionaries = {r["label"]: bytes(r["dictionary"]) for r in trained}
+    model = QualityModel(dictionaries.get(1, NO_TEXT), dictionaries.get(0, NO_TEXT))
     measured = labelled.where("half = 1").select("label", _measure(labelled, model, calibrated=False)("text"))
     rows = measured.toDF("label", "difference").toPandas()
     if rows["label"].nunique() < 2:
