@@ -120,12 +120,13 @@ def _windows(words, bounds, known, known_keys, search: Search, classes: list[int
         stop = np.minimum(begins + size, ends)
         may = (count[stop - 1] - count[begins] <= 2 * edits) & (stop - begins >= size - edits)
         if may.any():
-            keys = search.keys(words, begins[may], stop[may], c)
+            begin, end, text, last = begins[may], stop[may], text_of[may], ends[may]
+            keys = search.keys(words, begin, end, c)
             hit = known_keys[_slot(keys)]
             reach = search.window(c + 1) + 2 * edits
             for row in np.flatnonzero(hit.any(axis=1)):
-                t, a = text_of[may][row], begins[may][row]
-                yield t, a - bounds[t], words[a : min(a + reach, ends[may][row])], keys[row][hit[row]]
+                a, t = begin[row], text[row]
+                yield t, a - bounds[t], words[a : min(a + reach, last[row])], keys[row][hit[row]]
 
 
 def fewest_edits(item: np.ndarray, window: np.ndarray, most: int) -> tuple[int, int] | None:

@@ -30,10 +30,12 @@ class _Index:
         if not self.members[number]:
             self.used &= ~(1 << number)
 
-    def from_(self, number: int) -> Iterator[int]:
-        """Members by rising number, starting at ``number``."""
+    def from_(self, number: int, below: int | None = None) -> Iterator[int]:
+        """Members by rising number, from ``number`` on and under ``below``."""
         while rest := self.used >> number:
             number += (rest & -rest).bit_length() - 1
+            if below is not None and number >= below:
+                return
             yield from self.members[number]
             number += 1
 
@@ -79,35 +81,37 @@ class _Bins:
         self.free.append(self.capacity)
         return len(self.items) - 1
 
-    def fitting(self, length: int, but: int) -> int | None:
-        """The fullest bin other than ``but`` with room for ``length``."""
-        return next((b for b in self.by_free.from_(length) if b != but), None)
+    def fitting(self, length: int) -> int | None:
+        """The fullest bin in the indexes with room for ``length``."""
+        return next(self.by_free.from_(length), None)
 
-    def exchange(self, length: int, but: int) -> int | None:
-        """A shorter piece elsewhere whose place holds ``length``, leaving the least room."""
+    def exchange(self, length: int) -> int | None:
+        """A shorter piece in the indexes whose place holds ``length``, leaving the least room."""
         if length > self.capacity:
             return None
-        found = (i for i in self.by_reach.from_(length) if self.lengths[i] < length and self.bin_of[i] != but)
-        return next(found, None)
+        # A shorter piece reaches no further than its bin's free space beyond ``length``.
+        most = length + self.by_free.used.bit_length()
+        return next((i for i in self.by_reach.from_(length, most) if self.lengths[i] < length), None)
 
     def lighten(self, b: int) -> bool:
         """Make another bin fuller at the cost of bin ``b``; false if no move, swap or pair does.
 
         The other bin is at least as full, so each success raises the sum of squared fills.
         """
+        self.hide(b)
         mine = sorted(self.items[b], key=lambda i: (-self.lengths[i], i))
         for i in mine:
-            if (to := self.fitting(self.lengths[i], b)) is not None:
+            if (to := self.fitting(self.lengths[i])) is not None:
                 self.replace(b, [i], [])
                 self.replace(to, [], [i])
                 return True
         for i in mine:
-            if (other := self.exchange(self.lengths[i], b)) is not None:
+            if (other := self.exchange(self.lengths[i])) is not None:
                 self._swap(b, [i], other)
                 return True
         for n, i in enumerate(mine):
             for j in mine[n + 1 :]:
-                if (other := self.exchange(self.lengths[i] + self.lengths[j], b)) is not None:
+                if (other := self.exchange(self.lengths[i] + self.lengths[j])) is not None:
                     self._swap(b, [i, j], other)
                     return True
         return False
@@ -129,7 +133,7 @@ def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
     """
     bins = _Bins(lengths, capacity)
     for i in np.argsort(-lengths, kind="stable").tolist():
-        to = bins.fitting(bins.lengths[i], -1)
+        to = bins.fitting(bins.lengths[i])
         bins.replace(bins.open() if to is None else to, [], [i])
     emptiest = sorted(range(len(bins.items)), key=lambda b: (-bins.free[b], b))
     # No arrangement takes fewer bins than the tokens fill, so there may be none or few to empty.
