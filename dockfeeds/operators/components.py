@@ -13,7 +13,8 @@ from ..session import checkpointed
 def connected_components(links: DataFrame) -> DataFrame:
     """``v`` and ``component``, the smallest vertex it is linked with, for every vertex in ``links``.
 
-    ``links`` has columns ``a`` and ``b`` of one orderable type; direction and repeats don't matter.
+    ``links`` has columns ``a`` and ``b`` of one orderable type; direction and repeats don't matter, and
+    a vertex linked with itself alone is a component.
 
     Each round every vertex moves onto the neighbour that comes first in a fixed random order, unless
     it comes first itself, and the links are redrawn between the places moved to. That shrinks any
@@ -37,12 +38,14 @@ def connected_components(links: DataFrame) -> DataFrame:
             .where("to_a != to_b")
             .select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b"))
         )
+    vertices = links.select(F.col("a").alias("v")).unionByName(links.select(F.col("b").alias("v")))
+    vertices = vertices.where("v is not null").distinct()
     if not moves:
-        alone = links.where("a is not null").select(F.col("a").alias("v"))
-        return alone.distinct().withColumn("component", F.col("v"))
+        return vertices.withColumn("component", F.col("v"))
     follow = lambda placed, move: placed.join(move.toDF("to", "next"), "to", "left").select(
         "v", F.coalesce("next", "to").alias("to")
     )
     placed = checkpointed(reduce(follow, moves[1:], moves[0]))
     smallest = placed.groupBy("to").agg(F.min("v").alias("component"))
-    return placed.join(smallest, "to").select("v", "component")
+    found = placed.join(smallest, "to").select("v", "component")
+    return vertices.join(found, "v", "left").select("v", F.coalesce("component", "v").alias("component"))
