@@ -138,11 +138,14 @@ def fewest_edits(item: np.ndarray, window: np.ndarray, most: int) -> tuple[int,
     if len(window) >= n and np.array_equal(item, window[:n]):
         return 0, n
     a, b = item.tolist(), window[: n + most].tolist()
-    row = list(range(len(b) + 1))
+    # Only cells within ``most`` of the diagonal can stay within ``most`` edits.
+    over = most + 1
+    row = [min(j, over) for j in range(len(b) + 1)]
     for i, x in enumerate(a, 1):
-        last, row = row, [i]
-        for j, y in enumerate(b, 1):
-            row.append(min(last[j] + 1, row[j - 1] + 1, last[j - 1] + (x != y)))
+        last, row = row, [over] * (len(b) + 1)
+        row[0] = min(i, over)
+        for j in range(max(1, i - most), min(len(b), i + most) + 1):
+            row[j] = min(last[j] + 1, row[j - 1] + 1, last[j - 1] + (x != b[j - 1]))
         if min(row) > most:
             return None
     edits = min(row)
