@@ -125,21 +125,23 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, shingle_words: int, percent:
     return both.mapInPandas(check, "a binary, b binary")
 
 
-def _meetings(visitors: DataFrame, hosts: DataFrame, keys: list[str], meet) -> DataFrame:
+def _meetings(visitors: DataFrame, hosts: DataFrame, key: str, details: DataFrame, meet) -> DataFrame:
     """Links that ``meet`` finds between the visitors and the hosts of each key, both in blocks.
 
-    A task holds at most about ``BLOCK_ROWS`` rows of either side, however many a key has.
+    A task holds at most about ``BLOCK_ROWS`` rows of either side, however many a key has. Both sides are
+    dealt out as stored tables of nodes, and get the ``details`` of their nodes last.
     """
-    count = lambda rows, name: rows.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias(name))
-    blocks = count(visitors, "v_blocks").join(count(hosts, "h_blocks"), keys)
+    count = lambda rows, name: rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias(name))
+    blocks = stored(count(visitors, "v_blocks").join(count(hosts, "h_blocks"), key), "meeting-blocks")
     own = lambda n: F.pmod(F.xxhash64("node"), F.col(n))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
     sides = []
     for rows, v, h in ((visitors, own("v_blocks"), every("h_blocks")), (hosts, every("v_blocks"), own("h_blocks"))):
-        placed = rows.join(blocks, keys).select("*", v.alias("v"), h.alias("h")).drop("v_blocks", "h_blocks")
+        placed = rows.join(blocks, key).select("*", v.alias("v")).select("*", h.alias("h")).drop("v_blocks", "h_blocks")
+        placed = placed.join(details, "node")
         # New names for each side, since both may come from one table.
-        placed = placed.toDF(*[f"{c}{len(sides)}" if c in (*keys, "v", "h") else c for c in placed.columns])
-        sides.append(placed.groupBy(*[f"{k}{len(sides)}" for k in (*keys, "v", "h")]))
+        placed = placed.toDF(*[f"{c}{len(sides)}" if c in (key, "v", "h") else c for c in placed.columns])
+        sides.append(placed.groupBy(*[f"{k}{len(sides)}" for k in (key, "v", "h")]))
     return sides[0].cogroup(sides[1]).applyInPandas(meet, "a binary, b binary").distinct()
 
 
@@ -156,7 +158,7 @@ def _nearest_apart(members: DataFrame, labels: DataFrame, nodes: DataFrame, perc
         F.min("label").alias("low"), F.max("label").alias("high"),
     ).where("size > 2 and low != high")
     rows = known.join(centres.select("bucket", "centre_label"), "bucket").where("node != centre")
-    rows = rows.join(nodes.select("node", "signature"), "node").select("bucket", "node", "label", "signature", "centre_label")
+    rows = stored(rows.select("bucket", "node", "label", "centre_label"), "mixed-buckets")
     steps = _steps(percent / 100, miss)
 
     def meet(apart: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
@@ -173,7 +175,7 @@ def _nearest_apart(members: DataFrame, labels: DataFrame, nodes: DataFrame, perc
                         pairs.append((min(node, names[i]), max(node, names[i])))
         return pd.DataFrame(pairs, columns=["a", "b"])
 
-    return _meetings(rows.where("label != centre_label"), rows, ["bucket"], meet)
+    return _meetings(rows.where("label != centre_label"), rows, "bucket", nodes.select("node", "signature"), meet)
 
 
 def _links_to_groups(
@@ -188,8 +190,8 @@ def _links_to_groups(
     known = members.join(labels, "node", "left")
     groups = known.join(large, "label").select("bucket", F.col("label").alias("visited")).distinct()
     visits = known.join(groups, "bucket").where(~F.col("label").eqNullSafe(F.col("visited")))
-    visitors = visits.select("node", "visited").distinct().join(nodes, "node")
-    hosts = labels.join(large, "label").withColumnRenamed("label", "visited").join(nodes, "node")
+    visitors = stored(visits.select("node", "visited").distinct(), "group-visitors")
+    hosts = labels.join(large, "label").withColumnRenamed("label", "visited")
     steps = _steps(percent / 100, miss)
 
     def meet(guests: pd.DataFrame, group: pd.DataFrame) -> pd.DataFrame:
@@ -206,7 +208,12 @@ def _links_to_groups(
                         break
         return pd.DataFrame(links, columns=["a", "b"])
 
-    return _meetings(visitors, hosts, ["visited"], meet)
+    return _meetings(visitors, hosts, "visited", nodes, meet)
+
+
+def _labels(links: DataFrame) -> DataFrame:
+    """The group of every linked node, stored since several steps read it."""
+    return stored(connected_components(links).toDF("node", "label"), "group-labels")
 
 
 def near_duplicates(
@@ -256,14 +263,14 @@ def near_duplicates(
 
     near_centre = members.where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
     links = stored(_confirmed(near_centre, nodes, shingle_words, percent, miss), "links")
-    labels = connected_components(links).toDF("node", "label")
+    labels = _labels(links)
     apart = stored(_nearest_apart(members, labels, nodes, percent, miss), "nearest-apart")
     if not apart.isEmpty():
         links = stored(links.unionByName(_confirmed(apart, nodes, shingle_words, percent, miss)), "links")
-        labels = connected_components(links).toDF("node", "label")
+        labels = _labels(links)
     rest = stored(_links_to_groups(members, labels, nodes, shingle_words, percent, miss), "links-to-groups")
     if not rest.isEmpty():
-        labels = connected_components(links.unionByName(rest)).toDF("node", "label")
+        labels = _labels(links.unionByName(rest))
 
     grouped = sketches.select("id", "text_key", "n_shingles", "node").join(labels, "node", "left")
     grouped = stored(grouped.withColumn("label", F.coalesce("label", "node")).drop("node"), "grouped-documents")
