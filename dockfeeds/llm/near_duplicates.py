@@ -16,9 +16,9 @@ from pyspark.sql import types as T
 from ..operators.components import connected_components
 from .common import mix, stored, word_hashes
 
-# 36 bands of 6 hashes miss two documents of similarity 0.8 once in 50,000 pairs, and more alike ones
-# far less often.
-BANDS, BAND_HASHES = 36, 6
+# 60 bands of 8 hashes miss two documents of similarity 0.8 once in 60,000 pairs, and more alike ones
+# far less often. Two of similarity 0.3 meet by chance once in 250 pairs.
+BANDS, BAND_HASHES = 60, 8
 # Signatures are compared this many hashes at a time.
 BATCH = 24
 # Rows of a bucket or group that one task compares with as many others.
@@ -69,7 +69,11 @@ def _survivors(one: np.ndarray, many: np.ndarray, steps: list[tuple[int, int]])
 
 
 def sketch(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
-    """One row per document: shingle count, a fingerprint of its set, band buckets and signature."""
+    """One row per document: shingle count, a fingerprint of its set, band buckets and signature.
+
+    The signature keeps one byte of each hash: two that differ look equal once in 256 times, which can only
+    keep a pair in the race for longer.
+    """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
     schema = T.StructType([source.schema[0], source.schema[2], *T._parse_datatype_string(
         "n_shingles long, node binary, buckets array<long>, signature binary").fields])
@@ -83,14 +87,14 @@ def sketch(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> D
                 counts.append(len(shingles))
                 nodes.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
                 values = (shingles >> np.uint64(32)).astype(np.uint32)
-                for at in range(0, len(values), 4096):
-                    low = np.multiply.outer(_FACTORS, values[at : at + 4096]).min(axis=1)
+                for at in range(0, len(values), 1024):
+                    low = np.multiply.outer(_FACTORS, values[at : at + 1024]).min(axis=1)
                     least[i] = np.minimum(least[i], low) if at else low
             bands = least.reshape(len(batch), BANDS, BAND_HASHES).astype(np.uint64)
             buckets = mix((bands * _BAND_FACTORS).sum(axis=2) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
             yield pd.DataFrame({
                 "id": batch["id"], "text_key": batch["text_key"], "n_shingles": counts, "node": nodes,
-                "buckets": list(buckets), "signature": [s.tobytes() for s in least.astype(np.uint16)],
+                "buckets": list(buckets), "signature": [s.tobytes() for s in least.astype(np.uint8)],
             })
 
     return source.mapInPandas(work, schema)
@@ -112,7 +116,7 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, shingle_words: int, percent:
         for batch in batches:
             links = []
             for a, b, a_sig, b_sig, a_text, b_text in batch.itertuples(index=False, name=None):
-                one, other = np.frombuffer(a_sig, np.uint16), np.frombuffer(b_sig, np.uint16)
+                one, other = np.frombuffer(a_sig, np.uint8), np.frombuffer(b_sig, np.uint8)
                 if not len(_survivors(one, other[None], steps)[0]):
                     continue
                 if a != last:
@@ -164,10 +168,10 @@ def _nearest_apart(members: DataFrame, labels: DataFrame, nodes: DataFrame, perc
     def meet(apart: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
         pairs = []
         if len(apart) and len(others):
-            many = np.frombuffer(b"".join(others["signature"]), np.uint16).reshape(len(others), -1)
+            many = np.frombuffer(b"".join(others["signature"]), np.uint8).reshape(len(others), -1)
             names, groups = others["node"].tolist(), others["label"].tolist()
             for node, label, signature in zip(apart["node"], apart["label"], apart["signature"]):
-                alive, equal = _survivors(np.frombuffer(signature, np.uint16), many, steps)
+                alive, equal = _survivors(np.frombuffer(signature, np.uint8), many, steps)
                 taken: Counter = Counter()
                 for i in alive[np.argsort(-equal, kind="stable")]:
                     if groups[i] != label and taken[groups[i]] < 2:
@@ -197,10 +201,10 @@ def _links_to_groups(
     def meet(guests: pd.DataFrame, group: pd.DataFrame) -> pd.DataFrame:
         links = []
         if len(guests) and len(group):
-            many = np.frombuffer(b"".join(group["signature"]), np.uint16).reshape(len(group), -1)
+            many = np.frombuffer(b"".join(group["signature"]), np.uint8).reshape(len(group), -1)
             sets = [shingle_set(w, shingle_words) for w in word_hashes(group["text"])]
             for node, signature, words in zip(guests["node"], guests["signature"], word_hashes(guests["text"])):
-                alive, equal = _survivors(np.frombuffer(signature, np.uint16), many, steps)
+                alive, equal = _survivors(np.frombuffer(signature, np.uint8), many, steps)
                 own = shingle_set(words, shingle_words)
                 for i in alive[np.argsort(-equal, kind="stable")]:
                     if _overlaps(own, sets[i], percent):
@@ -243,7 +247,9 @@ def near_duplicates(
     """
     sketches = stored(sketch(docs, shingle_words, id_col, text_col), "sketches")
     placed = sketches.where("node is not null").select("node", F.explode("buckets").alias("bucket"))
-    shared = placed.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
+    # Fixed-width hashes of the nodes tell whether a bucket has several, and aggregate without a sort.
+    seen = placed.select("bucket", F.xxhash64("node").alias("seen"))
+    shared = seen.groupBy("bucket").agg(F.min("seen").alias("low"), F.max("seen").alias("high")).where("low != high")
     shared_members = stored(placed.join(shared.select("bucket"), "bucket").distinct(), "bucket-members")
     sizes = shared_members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
     weights = shared_members.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("weight"))
