@@ -16,11 +16,11 @@ from ..schema import JSON_OPTIONS
 # Text that starts with a JSON object, allowing JSON white space before it.
 STARTS_WITH_OBJECT = r"^[ \t\r\n]*\{"
 # An optionally signed run of decimal digits: the only id text that names a station.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # A JSON number.
-NUMBER_TEXT = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # A JSON integer.
-JSON_INTEGER_TEXT = r"^-?(0|[1-9][0-9]*)$"
+JSON_INTEGER_TEXT = r"^-?(0|[1-9][0-9]*)\z"
 
 # ISO-8601 instants with an offset (+HH:MM or Z), optionally with fractional seconds.
 ISO_INSTANT_PATTERNS = ("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX",)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import json as J
@@ -75,20 +75,25 @@ def feed_lag_stats(docs: DataFrame) -> DataFrame:
     )
 
 
+def _later_than(time: str, since: str, seconds: int) -> Column:
+    """Whether ``time`` is more than ``seconds`` after ``since``, to the microsecond."""
+    return F.unix_micros(time) - F.unix_micros(since) > seconds * 1_000_000
+
+
 def late_arriving_files(files: DataFrame, feed: str, threshold_seconds: int = 3600) -> DataFrame:
     """Files written long after their fetch stamp, and files whose name has no valid stamp."""
     stamp = path_stamp(F.col("path"))
     f = files.select(
         F.lit(feed).alias("feed"), "file_id", "network", stamp.alias("stamp"), "modified_at"
     ).withColumn("delay_seconds", F.unix_seconds("modified_at") - F.unix_seconds("stamp"))
-    return f.where(F.col("stamp").isNull() | (F.col("delay_seconds") > threshold_seconds))
+    return f.where(F.col("stamp").isNull() | _later_than("modified_at", "stamp", threshold_seconds))
 
 
 def files_per_hour(files: DataFrame, feed: str, late_seconds: int = 3600) -> DataFrame:
     """Files, bytes and late files per network and stamp hour (NULL hour for unstamped files)."""
     stamp = path_stamp(F.col("path"))
     f = files.select("network", "size_bytes", "modified_at", stamp.alias("stamp"))
-    late = (F.unix_seconds("modified_at") - F.unix_seconds("stamp")) > late_seconds
+    late = _later_than("modified_at", "stamp", late_seconds)
     return f.groupBy(F.lit(feed).alias("feed"), "network", F.date_trunc("hour", "stamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("n_files"),
         F.sum("size_bytes").cast("bigint").alias("n_bytes"),
@@ -183,13 +188,13 @@ LATE_ARRIVING_FILES_SQL = _STAMPED_FILES + """
 SELECT feed, file_id, network, stamp, modified_at,
        epoch_us(modified_at) // 1000000 - epoch_us(stamp) // 1000000 AS delay_seconds
 FROM stamped
-WHERE stamp IS NULL OR epoch_us(modified_at) // 1000000 - epoch_us(stamp) // 1000000 > 3600
+WHERE stamp IS NULL OR epoch_us(modified_at) - epoch_us(stamp) > 3600000000
 """
 
 # DuckDB statement of files, bytes and late files per feed, network and stamp hour.
 FILES_PER_HOUR_SQL = _STAMPED_FILES + """
 SELECT feed, network, date_trunc('hour', stamp) AS hour, count(*) AS n_files, sum(size_bytes) AS n_bytes,
-       count(*) FILTER (WHERE epoch_us(modified_at) // 1000000 - epoch_us(stamp) // 1000000 > 3600) AS n_late
+       count(*) FILTER (WHERE epoch_us(modified_at) - epoch_us(stamp) > 3600000000) AS n_late
 FROM stamped
 GROUP BY ALL
 """

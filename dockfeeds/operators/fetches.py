@@ -87,7 +87,7 @@ def archive_manifest(fetches: DataFrame) -> DataFrame:
         F.when(allowed, stored).alias("stored_name"),
         F.when(~allowed, F.lit("bad_extension")).otherwise(reason).alias("reason"),
     )
-    name = F.lower(F.coalesce(F.col("stored_name"), F.col("requested_name")))
+    name = F.lower("stored_name")
     feed = (
         F.when(name.contains("avail"), F.lit(AVAILABILITY))
         .when(name.contains("station"), F.lit(STATIONS))

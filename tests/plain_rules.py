@@ -9,7 +9,7 @@ import datetime as dt
 import json
 import re
 
-INT_TEXT = re.compile(r"^[+-]?[0-9]+$")
+INT_TEXT = re.compile(r"[+-]?[0-9]+")
 WS = " \t\r\n"
 
 
@@ -49,7 +49,7 @@ def json_text(value) -> str | None:
 
 
 def int_key(text):
-    if text is None or not INT_TEXT.match(text):
+    if text is None or not INT_TEXT.fullmatch(text):
         return None
     v = int(text)
     return v if -(2**31) <= v < 2**31 else None

@@ -41,3 +41,8 @@ def test_manifest_collapses_logged_copies_and_keeps_same_names(spark):
     assert sorted(manifest) == [0, 1, 2, 3]
     assert manifest[0].stored_name == manifest[1].stored_name and manifest[0].feed == "availability"
     assert manifest[2].feed == "stations" and manifest[3].reason == "bad_extension" and not manifest[3].accepted
+
+
+def test_feed_of_a_rejected_name_is_other(spark):
+    manifest = FE.archive_manifest(_fetches(spark, ["stations.", "availability.gz", "stations.txt"])).collect()
+    assert {r.fetch_id: r.feed for r in manifest} == {0: "other", 1: "other", 2: "stations"}
