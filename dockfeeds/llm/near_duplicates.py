@@ -80,21 +80,21 @@ def sketch(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> D
 
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            least = np.zeros((len(batch), len(_FACTORS)), np.uint32)
-            nodes, counts = [], []
-            for i, words in enumerate(word_hashes(batch["text"])):
+            nodes, counts, buckets, signatures = [], [], [], []
+            for words in word_hashes(batch["text"]):
                 shingles = shingle_set(words, shingle_words)
                 counts.append(len(shingles))
                 nodes.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
                 values = (shingles >> np.uint64(32)).astype(np.uint32)
+                least = np.full(len(_FACTORS), 2**32 - 1, np.uint32)
                 for at in range(0, len(values), 1024):
-                    low = np.multiply.outer(_FACTORS, values[at : at + 1024]).min(axis=1)
-                    least[i] = np.minimum(least[i], low) if at else low
-            bands = least.reshape(len(batch), BANDS, BAND_HASHES).astype(np.uint64)
-            buckets = mix((bands * _BAND_FACTORS).sum(axis=2) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+                    least = np.minimum(least, np.multiply.outer(_FACTORS, values[at : at + 1024]).min(axis=1))
+                bands = (least.reshape(BANDS, BAND_HASHES) * _BAND_FACTORS).sum(axis=1)
+                buckets.append(mix(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
+                signatures.append(least.astype(np.uint8).tobytes())
             yield pd.DataFrame({
                 "id": batch["id"], "text_key": batch["text_key"], "n_shingles": counts, "node": nodes,
-                "buckets": list(buckets), "signature": [s.tobytes() for s in least.astype(np.uint8)],
+                "buckets": buckets, "signature": signatures,
             })
 
     return source.mapInPandas(work, schema)
