@@ -5,6 +5,7 @@ import pytest
 from conftest import files_df
 
 import plain_rules as O
+from dockfeeds.functions import json as J
 from dockfeeds.operators import feeds as FD
 from dockfeeds.operators import parse as P
 from dockfeeds.sources import archive
@@ -129,3 +130,9 @@ def _compare_with_plain_rules(spark, base, feed):
 @pytest.mark.parametrize("feed", ["availability", "stations"])
 def test_matches_plain_python_rules_on_odd_archive(spark, data_dir, feed):
     _compare_with_plain_rules(spark, data_dir + "/odd", feed)
+
+
+def test_an_id_ending_in_a_newline_names_no_station(spark):
+    # Made up for the test.
+    ids = spark.createDataFrame([("7",), ("+7",), ("7\n",), ("7 ",), ("",), (None,)], "id string")
+    assert [r[0] for r in ids.select(J.to_int_key(ids["id"])).collect()] == [7, 7, None, None, None, None]
