@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .common import PUNCTUATION_GAPS, mix, stored, word_hash_chunks
+from .common import PUNCTUATION_GAPS, in_small_batches, mix, stored, word_hash_chunks
 
 # Items whose lengths differ by less than this factor share a window size.
 SIZE_STEP = 1.25
@@ -204,7 +204,7 @@ def find_leaks(
                 yield pd.DataFrame(rows, columns=schema.names)
 
     candidates = (
-        source.mapInPandas(scan, schema)
+        in_small_batches(source).mapInPandas(scan, schema)
         .select("found_in", "first_word", "window", F.explode("keys").alias("key"))
         .join(items.select("item_id", "item_words", F.explode("keys").alias("key")), "key")
         .drop("key")

@@ -12,6 +12,8 @@ from ..session import new_work_dir
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 # One pass of word hashing handles about this many bytes of text, or one longer document.
 CHUNK_BYTES = 1 << 20
+# Spark hands rows to Python in batches of about this many bytes, or one longer row.
+BATCH_BYTES = 4 << 20
 
 # Bytes that separate words: white space, or also ASCII punctuation.
 WHITE_GAPS = np.isin(np.arange(256), np.frombuffer(WHITE_SPACE.encode(), np.uint8))
@@ -32,6 +34,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, once its session is set to hand rows to Python a few MB at a time.
+
+    Spark's usual limit of ten thousand rows says nothing about bytes, and a worker holds several
+    copies of a batch of texts.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df
+
+
 def _powers_of_base(n: int, inverse: bool) -> np.ndarray:
     if len(_powers[inverse]) < n:
         base = pow(_BASE, -1, 2**64) if inverse else _BASE

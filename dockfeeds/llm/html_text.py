@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .common import in_small_batches
+
 # Elements that end the text block before them; all others are inline.
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body button caption center dd details dialog dir div dl dt fieldset "
@@ -190,4 +192,4 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", out_col: str = "
         for pages in batches:
             yield pd.Series([main_text(p) for p in pages], dtype=object)
 
-    return pages.withColumn(out_col, extract(F.col(html_col)))
+    return in_small_batches(pages).withColumn(out_col, extract(F.col(html_col)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.components import connected_components
-from .common import mix, stored, word_hashes
+from .common import in_small_batches, mix, stored, word_hashes
 
 # 60 bands of 8 hashes miss two documents of similarity 0.8 once in 60,000 pairs, and more alike ones
 # far less often. Two of similarity 0.3 meet by chance once in 250 pairs.
@@ -97,7 +97,7 @@ def sketch(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> D
                 "buckets": buckets, "signature": signatures,
             })
 
-    return source.mapInPandas(work, schema)
+    return in_small_batches(source).mapInPandas(work, schema)
 
 
 def _overlaps(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
@@ -126,7 +126,7 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, shingle_words: int, percent:
             if links:
                 yield pd.DataFrame(links, columns=["a", "b"])
 
-    return both.mapInPandas(check, "a binary, b binary")
+    return in_small_batches(both).mapInPandas(check, "a binary, b binary")
 
 
 def _meetings(visitors: DataFrame, hosts: DataFrame, key: str, details: DataFrame, meet) -> DataFrame:

@@ -11,6 +11,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .common import in_small_batches
+
 LEVEL = 3
 # The dictionary of a label without samples.
 NO_TEXT = b"\n" * 8
@@ -121,7 +123,7 @@ def train_quality_model(
 
 def _measure(docs: DataFrame, model: QualityModel, calibrated: bool):
     """A column function from texts to their size differences or their probabilities."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = in_small_batches(docs).sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def measure(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

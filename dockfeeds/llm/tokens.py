@@ -11,6 +11,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from .common import in_small_batches
+
 # How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -97,7 +99,7 @@ def token_pieces(
             if rows:
                 yield _frame(rows, schema)
 
-    return source.mapInPandas(cut, schema)
+    return in_small_batches(source).mapInPandas(cut, schema)
 
 
 def _frame(rows: list[tuple], schema: T.StructType) -> pd.DataFrame:

@@ -14,7 +14,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import stored
+from .common import in_small_batches, stored
 
 INDEX_SCHEMA = (
     "url_key string, captured_at timestamp, capture_id string, url string, record_type string, "
@@ -113,7 +113,7 @@ def write_archives(captures: DataFrame, folder: str, file_bytes: int = 256 * 102
             yield _run_frame(run)
 
     slim = captures.select("capture_id", "url", "captured_at", "payload", "digest", "n_bytes", "refers_to")
-    return stored(slim.mapInPandas(write, INDEX_SCHEMA), "capture-runs")
+    return stored(in_small_batches(slim).mapInPandas(write, INDEX_SCHEMA), "capture-runs")
 
 
 def _run_frame(run: list[tuple]) -> pd.DataFrame:
