@@ -55,6 +55,23 @@ shop aside 3 3 0 | shop aside 40 2 0 | shop text 4 0 1 | shop text 18 0 1 | shop
 wiki plain 2 2 0 | wiki plain 1 1 0 | wiki plain 35 6 1 | wiki plain 88 14 1 | wiki plain 19 2 1 | wiki plain 3 3 0
 forum aside 6 6 0 | forum text 11 0 1 | forum text 2 0 1 | forum aside 38 0 0 | forum aside 71 2 0 | forum aside 1 0 0
 note plain 1 1 0 | note plain 16 0 1 | note plain 22 0 1 | note plain 2 2 0 | note aside 10 1 0
+guide plain 2 2 0 | guide plain 3 3 0 | guide plain 4 0 1 | guide plain 31 0 1 | guide plain 2 0 1 | guide plain 6 0 1
+guide plain 3 0 1 | guide plain 9 1 1 | guide plain 52 2 1 | guide plain 5 0 1 | guide plain 2 2 0 | guide plain 1 1 0
+table plain 1 1 0 | table plain 2 0 1 | table plain 1 0 1 | table plain 3 0 1 | table plain 1 0 1 | table plain 12 0 1
+table plain 4 4 0 | table plain 3 0 0 | table plain 2 2 0 | memo plain 2 0 1 | memo plain 5 0 1 | memo plain 3 0 1
+stall plain 2 2 0 | stall plain 2 0 0 | stall plain 1 1 0 | stall plain 3 0 1 | stall plain 14 0 1 | stall plain 3 3 0
+line plain 4 0 1 | word plain 1 0 1 | list text 3 3 1 | list text 20 0 1 | list text 4 4 1 | list text 2 2 1 | list text 1 1 1
+essay plain 3 3 0 | essay plain 40 18 1 | essay plain 24 12 1 | essay plain 60 40 1 | essay plain 18 7 1 | essay plain 2 2 0
+index text 2 2 1 | index text 3 0 1 | index text 3 3 1 | index text 2 0 1 | index text 1 1 1 | index text 40 0 1 | index text 2 2 1
+digest plain 3 3 0 | digest plain 21 0 1 | digest plain 2 2 0 | digest plain 9 0 1 | digest plain 3 3 0 | digest plain 34 1 1
+digest plain 2 2 0 | digest plain 12 0 1 | digest plain 1 1 0
+letter plain 2 2 0 | letter plain 26 0 1 | letter plain 2 0 1 | letter plain 3 3 0 | thanks plain 8 0 1 | thanks plain 1 0 1
+thanks plain 2 2 0 | thanks plain 1 1 0 | poem plain 6 0 1 | poem plain 3 0 1 | poem plain 2 2 0 | tour plain 30 30 1
+tour plain 22 20 1 | tour plain 17 17 1 | menu plain 2 2 0 | menu plain 1 0 0 | menu plain 3 3 0
+trip plain 3 3 0 | trip plain 2 0 1 | trip plain 33 0 1 | diary plain 2 2 0 | diary plain 1 0 1 | diary plain 9 0 1
+recipe plain 4 4 0 | recipe plain 3 0 1 | recipe plain 5 0 1 | plan plain 1 1 0 | plan plain 2 0 0 | plan plain 1 1 0
+tools plain 2 0 1 | tools plain 2 0 1 | tools plain 2 2 0 | times plain 1 0 1 | times plain 1 0 1 | times plain 3 3 0
+sizes plain 3 0 1 | sizes plain 3 0 1 | sizes plain 1 1 0 | months plain 4 0 1 | months plain 1 0 1 | months plain 2 2 0
 """
 PLACES = {"text": 0, "plain": 1, "aside": 2}
 
