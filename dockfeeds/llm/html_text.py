@@ -33,6 +33,15 @@ ASIDE_WORDS = frozenset(
     "search share sharing sidebar signup social sponsor sponsored subscribe tags toolbar widget".split()
 )
 TEXT_TAGS = frozenset(("article", "main"))
+# Those of them that never surround the article, and whose own articles are teasers or replies.
+OTHER_TAGS = ASIDE_TAGS - {"form", "fieldset"}
+OTHER_WORDS = frozenset(
+    "ad ads advert advertisement advertising comment comments disqus promo promoted recommended related replies reply "
+    "sponsor sponsored".split()
+)
+# Open elements that a start tag ends, as their end tags may be left out; lists and tables keep what is around them.
+ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
+KEEPS_OPEN = frozenset("ul ol dl menu table button".split())
 
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({UNSEEN_TAGS})\b.*?(?:</\1\s*>|\Z)"
@@ -40,6 +49,8 @@ _TOKEN = re.compile(
     re.I | re.S,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# Names such as "has-sidebar" tell what is elsewhere on the page.
+_LAYOUT_NAME = re.compile(r"(?<![^\s])(?:has|no|with|without)[-_]\S*")
 
 # A small labelled table of blocks: page, where the block stands, words, linked words, and whether it is
 # main text. "text" is inside an article or main element, "aside" inside an element of another purpose,
@@ -84,24 +95,45 @@ class Block:
     place: int
 
 
+@dataclass(frozen=True)
+class _Scope:
+    """What the open elements say about text in them: whether an article or main element is around it, the
+    innermost aside element, the innermost one inside that article, and how many hold other texts."""
+
+    in_text: bool = False
+    aside: int = -1
+    aside_in_text: int = -1
+    others: int = 0
+
+
 def text_blocks(page: str | None) -> list[Block]:
     """The page's non-empty text blocks in order, with white space collapsed and references decoded."""
-    blocks: list[Block] = []
+    found: list[tuple[str, int, int, _Scope]] = []
     parts: list[str] = []
     linked: list[str] = []
-    open_tags: list[tuple[str, int]] = []
+    open_tags: list[tuple[str, _Scope]] = []
+    asides: list[tuple[_Scope, bool]] = []
     links = 0
 
     def close() -> None:
         words = html.unescape("".join(parts)).split()
         if words:
             anchor = len(html.unescape(" ".join(linked)).split())
-            inside = {kind for _, kind in open_tags}
-            place = PLACES["aside"] if 2 in inside else PLACES["text"] if 0 in inside else PLACES["plain"]
-            blocks.append(Block(" ".join(words), len(words), min(anchor, len(words)), place))
+            scope = open_tags[-1][1] if open_tags else _Scope()
+            found.append((" ".join(words), len(words), min(anchor, len(words)), scope))
         parts.clear()
         linked.clear()
 
+    def end_implied(tag: str) -> None:
+        ended = ENDED_BY.get(tag, set()) | {"p"}
+        cut = len(open_tags)
+        for i in range(len(open_tags) - 1, -1, -1):
+            if open_tags[i][0] in KEEPS_OPEN:
+                break
+            if open_tags[i][0] in ended:
+                cut = i
+        del open_tags[cut:]
+
     for token in _TOKEN.finditer(page or ""):
         text = token[0]
         if token[3] is None:
@@ -115,6 +147,8 @@ def text_blocks(page: str | None) -> list[Block]:
         tag = token[3].lower()
         if tag in BLOCK_TAGS:
             close()
+            if not token[2] and tag != "button":
+                end_implied(tag)
         elif tag == "br":
             parts.append(" ")
         if tag == "a":
@@ -122,20 +156,59 @@ def text_blocks(page: str | None) -> list[Block]:
         if tag in VOID_TAGS or tag not in BLOCK_TAGS and tag != "span":
             continue
         if not token[2]:
-            open_tags.append((tag, _kind(tag, token[4])))
+            scope = open_tags[-1][1] if open_tags else _Scope()
+            kind, other = _kind(tag, token[4])
+            if kind == PLACES["aside"]:
+                asides.append((scope, other))
+                scope = _Scope(scope.in_text, len(asides) - 1, len(asides) - 1, scope.others + other)
+            elif kind == PLACES["text"]:
+                scope = _Scope(True, scope.aside, -1, scope.others)
+            open_tags.append((tag, scope))
         elif any(t == tag for t, _ in open_tags):
             while open_tags.pop()[0] != tag:
                 pass
     close()
+    return _placed(found, asides)
+
+
+def _placed(found: list[tuple[str, int, int, _Scope]], asides: list[tuple[_Scope, bool]]) -> list[Block]:
+    """The blocks with their places, judged by the innermost article, main or aside element.
+
+    Articles inside comments or teasers count only on pages without another article. A form or named
+    element around most of the article, or of a page without one, is a wrapper and says nothing.
+    """
+    fewest = min((s.others for *_, s in found if s.in_text and s.aside_in_text < 0), default=None)
+    if fewest is None:
+        fewest = min((s.others for *_, s in found if s.in_text), default=None)
+    own = [s.in_text and s.others <= fewest if fewest is not None else True for *_, s in found]
+    held = [0] * len(asides)
+    for (_, words, _, scope), counts in zip(found, own):
+        if counts and scope.aside >= 0:
+            held[scope.aside] += words
+    for i in range(len(asides) - 1, -1, -1):
+        if asides[i][0].aside >= 0:
+            held[asides[i][0].aside] += held[i]
+    half = sum(words for (_, words, *_), counts in zip(found, own) if counts) / 2
+    apart: list[bool] = []
+    for (outer, other), words in zip(asides, held):
+        apart.append(other or words <= half or outer.aside_in_text >= 0 and apart[outer.aside_in_text])
+    blocks = []
+    for text, words, anchor, scope in found:
+        teaser = scope.in_text and fewest is not None and scope.others > fewest
+        aside = teaser or scope.aside_in_text >= 0 and apart[scope.aside_in_text]
+        blocks.append(Block(text, words, anchor, PLACES["aside" if aside else "text" if scope.in_text else "plain"]))
     return blocks
 
 
-def _kind(tag: str, attributes: str) -> int:
-    """What an element says about the text in it; see ``PLACES``."""
-    names = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    if tag in ASIDE_TAGS or (names & ASIDE_WORDS and tag not in ("body", "html", *TEXT_TAGS)):
-        return PLACES["aside"]
-    return PLACES["text"] if tag in TEXT_TAGS else PLACES["plain"]
+def _kind(tag: str, attributes: str) -> tuple[int, bool]:
+    """What an element says about the text in it, see ``PLACES``, and whether it holds other texts than the article."""
+    if tag in TEXT_TAGS:
+        return PLACES["text"], False
+    values = (_LAYOUT_NAME.sub(" ", (m[1] or m[2] or m[3] or "").lower()) for m in _NAMES.finditer(attributes))
+    names = {w for value in values for w in re.split(r"[^a-z]+", value)} if tag not in ("body", "html") else set()
+    if tag in ASIDE_TAGS or names & ASIDE_WORDS:
+        return PLACES["aside"], tag in OTHER_TAGS or bool(names & OTHER_WORDS)
+    return PLACES["plain"], False
 
 
 def block_features(words: np.ndarray, linked: np.ndarray, place: np.ndarray) -> np.ndarray:
