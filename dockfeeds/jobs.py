@@ -17,14 +17,16 @@ from .operators import fetches as FE
 from .operators import geo as GE
 from .operators import models as MO
 from .operators import observations as OB
+from .operators import rebalancing as RB
 from .operators import stations as ST
 from .operators import feeds as FD
 from .operators import parse as P
 from .plans import enrichment as EN
+from .plans import gbfs as GB
 from .plans import outputs as OU
 from .plans import sinks
 from .schema import AVAILABILITY, STATIONS
-from .session import new_work_dir
+from .session import checkpointed, new_work_dir
 from .sources import archive as A
 from .sources import compact as CP
 from .sources import files as FS
@@ -205,7 +207,6 @@ def enriched_availability_text(spark: SparkSession, base_dir: str) -> DataFrame:
         avail, stations, "FILES", output_path=work + "/out", rejects_path=work + "/rejects",
         on_fatal=P.QUARANTINE,
     )
-    result.enrichment.release()
     return sinks.read_text(spark, result.output)
 
 
@@ -218,7 +219,6 @@ def enriched_availability_table(spark: SparkSession, base_dir: str) -> DataFrame
         avail, stations, "table", database=database, table="enriched_availability",
         table_location=work + "/warehouse", rejects_path=work + "/rejects", on_fatal=P.QUARANTINE,
     )
-    result.enrichment.release()
     return spark.table(result.output)
 
 
@@ -306,6 +306,18 @@ def rebalancing_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     return OB.rebalancing_candidates(_obs(spark, base_dir))
 
 
+def lost_checkouts_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips lost per station and day because the station stood empty."""
+    return OB.lost_checkouts_daily(availability_changes(spark, base_dir))
+
+
+def gbfs_status_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every snapshot as a GBFS document, also written as text files of one document per line."""
+    documents = checkpointed(GB.status_documents(_obs(spark, base_dir)))
+    GB.write_status(documents, new_work_dir(spark, "gbfs"))
+    return documents
+
+
 def approx_distinct_stations_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return OB.approx_distinct_stations_daily(_obs(spark, base_dir))
 
@@ -321,6 +333,11 @@ def station_metadata_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return ST.station_metadata_history(metadata(spark, base_dir))
 
 
+def network_capacity_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listed locks and in-service stations per network and day."""
+    return ST.network_capacity_daily(metadata(spark, base_dir))
+
+
 def station_renames(spark: SparkSession, base_dir: str) -> DataFrame:
     return ST.station_renames(station_metadata_history(spark, base_dir))
 
@@ -389,6 +406,17 @@ def files_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     return _both(lambda s, b, f: CO.files_per_hour(A.feed_files(s, b, f), f), spark, base_dir)
 
 
+def stall_share_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CO.stall_share_daily(_stamped_docs(spark, base_dir))
+
+
+def archive_daily_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per network and day what arrived, what was lost, and how long the network has been silent."""
+    return CO.archive_daily_report(
+        A.networks(spark, base_dir), {feed: A.feed_files(spark, base_dir, feed) for feed in (AVAILABILITY, STATIONS)}
+    )
+
+
 def duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return _both(lambda s, b, f: CO.duplicate_documents(_lines(s, b, f)), spark, base_dir)
 
@@ -495,22 +523,6 @@ def pack_small_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("feed", "network", "capture_date", "file_id", "path", "line_no", "value")
 
 
-def enrich_selected_period(
-    spark: SparkSession, base_dir: str, availability_period: str = "2020-09", metadata_period: str = "2020-09"
-) -> DataFrame:
-    """The job over the availability and metadata files whose stamps fall in the given periods."""
-    FS.validate_period(availability_period)
-    FS.validate_period(metadata_period)
-    avail = FS.select_snapshots(A.availability_files(spark, base_dir), AVAILABILITY, availability_period)
-    stations = FS.select_snapshots(A.station_files(spark, base_dir), STATIONS, metadata_period)
-    work = new_work_dir(spark, "selected")
-    result = EN.run(
-        avail.drop("captured_at"), stations.drop("captured_at"), "files", output_path=work + "/out",
-        rejects_path=work + "/rejects", on_fatal=P.QUARANTINE,
-    )
-    return result.enrichment.rows
-
-
 # ---------------------------------------------------------------- geometry and models
 
 
@@ -522,6 +534,11 @@ def station_nearest_neighbors(spark: SparkSession, base_dir: str, k: int = 3) ->
     return GE.station_nearest_neighbors(_meta_one(spark, base_dir), k)
 
 
+def rebalancing_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Truck moves that bring each network's stations back to half full."""
+    return RB.rebalancing_plan(_obs(spark, base_dir), _meta_one(spark, base_dir))
+
+
 def station_proximity_components(spark: SparkSession, base_dir: str, meters: float = 300.0) -> DataFrame:
     return GE.station_proximity_components(_meta_one(spark, base_dir), meters)
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import json as J
 from ..schema import AVAILABILITY, KNOWN_ENTRY_FIELDS
-from ..sources.files import path_stamp
+from ..session import checkpointed
+from ..sources.files import path_stamp, scan_lines
 from . import parse as P
 from . import sequence as SQ
 
@@ -46,6 +49,69 @@ def stalled_feed_runs(docs: DataFrame) -> DataFrame:
     return agg.where(F.col("n_docs") >= 2).select("network", "updated_at_text", "first_fetch", "last_fetch", "n_docs")
 
 
+def stall_share_daily(docs: DataFrame) -> DataFrame:
+    """Share of a network's accepted documents per day that repeat the previous one's ``updated_at``.
+
+    Files without a valid stamp are left out; the previous document may be of an earlier day.
+    """
+    d = P.keep_where(docs, (F.col("verdict") == "keep") & F.col("updated_at_text").isNotNull() & F.col("stamp").isNotNull())
+    d = d.select("network", "file_id", "line_no", "stamp", "updated_at_text")
+    paired = SQ.with_previous(d, ["network"], ["stamp", "file_id", "line_no"], ["updated_at_text"], F.to_date("stamp"))
+    repeats = F.count(F.when(F.col("prev_updated_at_text") == F.col("updated_at_text"), 1))
+    return paired.groupBy("network", F.to_date("stamp").alias("day")).agg(
+        F.count("*").alias("n_docs"), repeats.alias("n_repeats"), (repeats / F.count("*")).alias("stall_share")
+    )
+
+
+def archive_daily_report(networks: DataFrame, files: dict[str, DataFrame], late_seconds: int = 3600) -> DataFrame:
+    """What arrived and what was lost, for every network on every day that any file was fetched.
+
+    ``files`` holds both feeds' stored files. Files count on the day of their fetch stamp; those without a valid
+    one are left out. ``silent_days`` counts the days since the network's last availability file: 0 if one
+    arrived on the day, NULL if none has arrived yet.
+    """
+    counted = []
+    for feed, stored in files.items():
+        own = feed == AVAILABILITY
+        stamped = stored.withColumn("stamp", path_stamp(F.col("path"))).where(F.col("stamp").isNotNull())
+        one, none = F.lit(1), F.lit(0)
+        counted.append(stamped.select(
+            "network", F.to_date("stamp").alias("day"),
+            (one if own else none).alias("n_availability_files"),
+            (none if own else one).alias("n_station_files"),
+            F.when(_later_than("modified_at", "stamp", late_seconds), one).otherwise(none).alias("n_late_files"),
+            *[none.alias(c) for c in ("n_documents", "n_observations", "n_rejects")],
+        ))
+        docs = P.documents(scan_lines(stamped), feed)
+        accepted = F.when(F.col("verdict") == "keep", one).otherwise(none)
+        counted.append(docs.select(
+            "network", F.to_date(path_stamp(F.col("path"))).alias("day"),
+            *[none.alias(c) for c in ("n_availability_files", "n_station_files", "n_late_files")],
+            (accepted if own else none).alias("n_documents"),
+            (F.size("kept") if own else none).alias("n_observations"),
+            F.when((accepted == 0) | F.col("cut_pos").isNotNull(), one).otherwise(none).alias("n_rejects"),
+        ))
+    counts = [c for c in counted[0].columns if c.startswith("n_")]
+    daily = checkpointed(
+        reduce(DataFrame.unionByName, counted).groupBy("network", "day").agg(*[F.sum(c).alias(c) for c in counts])
+    )
+    # One entry for each calendar day of the archive.
+    days = sorted(r.day for r in daily.select("day").distinct().collect())
+    everyone = networks.select("network", F.lit(True).alias("listed"))
+    for stored in files.values():
+        everyone = everyone.unionByName(stored.select("network", F.lit(False).alias("listed")))
+    grid = everyone.groupBy("network").agg(F.max("listed").alias("listed")).select(
+        "*", F.explode(F.array(*[F.lit(d) for d in days]).cast("array<date>")).alias("day")
+    )
+    so_far = Window.partitionBy("network").orderBy("day")
+    latest = F.max(F.when(F.col("n_availability_files") > 0, F.col("day"))).over(so_far)
+    return grid.join(daily, ["network", "day"], "left").select(
+        "network", "day", "listed",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts],
+        F.datediff("day", latest).alias("silent_days"),
+    )
+
+
 def collection_gaps(files: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
     """Consecutive distinct file stamps of a network further apart than the threshold."""
     stamps = (

@@ -96,8 +96,11 @@ def left_lookup_join(
     return lookup_join(availability, right, "station_key", "left", max_broadcast_rows)
 
 
-def to_table_row(joined: DataFrame) -> DataFrame:
-    """The fixed eleven columns, typed, after the lineage; a NULL id fails the job."""
+def to_table_row(joined: DataFrame, *extra: Column) -> DataFrame:
+    """The fixed eleven columns, typed, after the lineage; a NULL id fails the job.
+
+    ``extra`` columns of the joined row come last.
+    """
     key = F.col("station_key").cast("bigint")
     id_col = F.when(key.isNull(), F.raise_error(F.lit("output row without a station id"))).otherwise(key)
     return joined.select(
@@ -110,6 +113,7 @@ def to_table_row(joined: DataFrame) -> DataFrame:
         "availability_locks",
         "availability_overflow_capacity",
         "updated_at",
+        *extra,
     )
 
 

@@ -7,7 +7,7 @@ text rendering, schema checks) see every field as written without parsing the li
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import json as J
@@ -15,6 +15,7 @@ from ..schema import AVAILABILITY, PRUNED_ENTRY_FIELDS, STATIONS
 from . import parse as P
 
 LINE_COLUMNS = ("file_id", "network", "path", "line_no")
+REJECT_COLUMNS = ("reason", "fatal", "raw")
 
 
 def availability_rows(lines: DataFrame, on_fatal: str = P.QUARANTINE) -> DataFrame:
@@ -44,6 +45,7 @@ def shape_availability(rows: DataFrame) -> DataFrame:
         "updated_at",
         "e",
         "av",
+        *[c for c in REJECT_COLUMNS if c in rows.columns],
     )
 
 
@@ -75,6 +77,7 @@ def shape_metadata(rows: DataFrame) -> DataFrame:
         J.to_double(F.col("center")["longitude"]).alias("station_center_lon"),
         "e",
         "center",
+        *[c for c in REJECT_COLUMNS if c in rows.columns],
     )
 
 
@@ -273,21 +276,50 @@ def reject_report(lines: DataFrame, feed: str) -> DataFrame:
     return rejects_from_documents(P.documents(lines, feed), feed)
 
 
-def rejects_from_documents(docs: DataFrame, feed: str, with_network: bool = False) -> DataFrame:
-    """The reject report of already parsed documents (optionally with the file's network)."""
-    docs = P.keep_where(docs, (F.col("verdict") != "keep") | F.col("cut_pos").isNotNull())
+def _is_rejected() -> Column:
+    return (F.col("verdict") != "keep") | F.col("cut_pos").isNotNull()
+
+
+def _reject_fields() -> dict[str, Column]:
+    """``pos``, ``reason``, ``fatal`` and ``raw`` of a dropped line or a cut document."""
     dropped = F.col("verdict") != "keep"
     # Lines read by the fast path keep no stations text; a cut one is read again for its entry.
     stations = F.coalesce(F.col("stations_json"), J.value_text(J.text_map(F.col("value")), "stations"))
     raw = F.when(dropped, F.col("value")).otherwise(F.element_at(P.entry_texts(stations), F.col("cut_pos") + 1))
-    return docs.select(
+    return {
+        "pos": F.when(~dropped, F.col("cut_pos")),
+        "reason": F.when(dropped, F.col("verdict")).otherwise(F.col("cut_reason")),
+        "fatal": F.when(dropped, F.lit(False)).otherwise(F.col("fatal")),
+        "raw": raw,
+    }
+
+
+def rejects_from_documents(docs: DataFrame, feed: str, with_network: bool = False) -> DataFrame:
+    """The reject report of already parsed documents (optionally with the file's network)."""
+    return P.keep_where(docs, _is_rejected()).select(
         F.lit(feed).alias("feed"),
         "file_id",
         *(["network"] if with_network else []),
         "path",
         "line_no",
-        F.when(~dropped, F.col("cut_pos")).alias("pos"),
-        F.when(dropped, F.col("verdict")).otherwise(F.col("cut_reason")).alias("reason"),
-        F.when(dropped, F.lit(False)).otherwise(F.col("fatal")).alias("fatal"),
-        raw.alias("raw"),
+        *[c.alias(name) for name, c in _reject_fields().items()],
+    )
+
+
+def entries_and_rejects(lines: DataFrame, feed: str) -> DataFrame:
+    """Accepted entries and rejects of a feed from one parse, in one table.
+
+    Accepted entries are as in ``availability_rows`` or ``metadata_rows`` and have a NULL ``reason``;
+    rejects are as in ``reject_report`` and have NULL entry columns.
+    """
+    docs = P.documents(lines, feed)
+    reject = F.struct(F.lit(None).cast("map<string,string>").alias("e"), *[c.alias(name) for name, c in _reject_fields().items()])
+    none = {"reason": "string", "fatal": "boolean", "raw": "string"}
+    accepted = F.transform(
+        "kept",
+        lambda x: F.struct(x["e"].alias("e"), x["pos"].alias("pos"), *[F.lit(None).cast(t).alias(n) for n, t in none.items()]),
     )
+    found = F.concat(accepted, F.filter(F.array(F.when(_is_rejected(), reject)), lambda x: x.isNotNull()))
+    keep = [c for c in LINE_COLUMNS if c in lines.columns] + (["updated_at_text", "updated_at"] if feed == AVAILABILITY else [])
+    rows = docs.select(*keep, F.inline_outer(found)).where(F.col("e").isNotNull() | F.col("reason").isNotNull())
+    return shape_availability(rows) if feed == AVAILABILITY else shape_metadata(rows)

@@ -347,3 +347,37 @@ def empty_minutes_daily(obs: DataFrame, max_gap_seconds: int = 1800) -> DataFram
     return daily.withColumn(
         "empty_share", F.when(F.col("covered_minutes") > 0, F.col("empty_minutes") / F.col("covered_minutes"))
     )
+
+
+def lost_checkouts_daily(changes: DataFrame, max_gap: int = 3600) -> DataFrame:
+    """Trips lost per station and day because the station stood empty.
+
+    While a station is empty, bikes would have left it at its usual rate for the hour of day: bikes
+    taken per second in the intervals of that hour that began with a bike. Without such intervals its
+    rate over all hours stands in; without any, the loss is unknown (NULL). Intervals longer than
+    ``max_gap`` seconds are left out; the others count on the day and hour in which they begin.
+    """
+    empty = F.col("prev_bikes") == 0
+    seconds, taken = F.col("gap_seconds"), F.greatest(-F.col("delta"), F.lit(0))
+    hours = changes.where(seconds <= max_gap).groupBy(
+        "station_key", F.to_date("prev_updated_at").alias("day"), F.hour("prev_updated_at").alias("hour")
+    ).agg(
+        F.sum(seconds).alias("seconds"),
+        F.coalesce(F.sum(F.when(empty, seconds)), F.lit(0)).alias("empty_seconds"),
+        F.count(F.when(empty, 1)).alias("n_empty"),
+        F.coalesce(F.sum(F.when(~empty, taken)), F.lit(0)).alias("taken"),
+    )
+
+    def rate(*keys: str) -> Column:
+        over = Window.partitionBy(*keys)
+        stocked = F.sum(F.col("seconds") - F.col("empty_seconds")).over(over)
+        return F.when(stocked > 0, F.sum("taken").over(over) / stocked)
+
+    rated = hours.withColumn("rate", F.coalesce(rate("station_key", "hour"), rate("station_key")))
+    unknown = F.count(F.when((F.col("n_empty") > 0) & F.col("rate").isNull(), 1)) > 0
+    lost = F.sum(F.when(F.col("n_empty") > 0, F.col("rate") * F.col("empty_seconds")).otherwise(0.0))
+    return rated.groupBy("station_key", "day").agg(
+        F.sum("seconds").alias("observed_seconds"),
+        F.sum("empty_seconds").alias("empty_seconds"),
+        F.when(~unknown, lost).alias("lost_checkouts"),
+    )

@@ -8,6 +8,8 @@ before it removed, so files written with ``\\r\\n`` read the same as those writt
 from __future__ import annotations
 
 import re
+from calendar import monthrange
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +62,16 @@ def validate_period(period: str) -> str:
     return period
 
 
+def period_dates(period: str) -> tuple[date, date]:
+    """First and last date of a period; ValueError for one that no calendar has."""
+    parts = [int(x) for x in validate_period(period).split("-")][:3]
+    year, month, day = (parts + [0, 0])[:3]
+    first = date(year, month or 1, day or 1)
+    if day:
+        return first, first
+    return first, date(year, month or 12, monthrange(year, month or 12)[1])
+
+
 FEED_FOLDERS = {AVAILABILITY: "availability", STATIONS: "stations"}
 
 

@@ -31,7 +31,7 @@ EXPECTED = {
 
 def _run(spark, avail=AVAIL, meta=META):
     return EN.prepare(
-        files_df(spark, [avail]), files_df(spark, [meta], feed="stations", start_id=100), persist=False
+        files_df(spark, [avail]), files_df(spark, [meta], feed="stations", start_id=100), store_parsed=False
     )
 
 
@@ -76,7 +76,7 @@ def test_one_record_per_station_however_many_snapshots(spark):
         ("2024-01-01-070000-stations.txt", '{"stations":[{"id":5,"title":"first"}]}'),
         ("2024-01-02-070000-stations.txt", '{"stations":[{"id":5,"title":"second"},{"id":5,"title":"third"}]}'),
     ]
-    run = EN.prepare(files_df(spark, [avail]), files_df(spark, metas, feed="stations", start_id=50), persist=False)
+    run = EN.prepare(files_df(spark, [avail]), files_df(spark, metas, feed="stations", start_id=50), store_parsed=False)
     titles = [r.title for r in run.rows.collect()]
     assert titles == ["first", "first"]
 
@@ -87,7 +87,7 @@ def test_text_lines_match_plain_python_merge_on_odd_archive(spark, data_dir):
 
     base = data_dir + "/odd"
     avail, meta = archive.availability_files(spark, base), archive.station_files(spark, base)
-    run = EN.prepare(avail, meta, persist=False)
+    run = EN.prepare(avail, meta, store_parsed=False)
     got = sorted(r.line for r in run.lines.collect())
     rows = lambda df: [(r.file_id, r.path, r.body) for r in df.select("file_id", "path", "body").collect()]
     want = sorted(O.merged_lines(rows(avail), rows(meta)))
