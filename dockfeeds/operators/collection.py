@@ -194,9 +194,9 @@ def updated_at_shape(ut):
         .when(ut == "null", F.lit("null"))
         .when(ut == "[]", F.lit("empty_list"))
         .when(J.is_array_text(ut), F.lit("list"))
-        .when(J.is_object_text(ut) | ut.rlike(J.NUMBER_TEXT) | ut.isin("true", "false"), F.lit("other_type"))
-        .when(ut.rlike(r"[+-][0-9]{2}:[0-9]{2}$"), F.lit("offset"))
-        .when(ut.endswith("Z"), F.lit("zulu"))
+        .when(~ut.startswith('"'), F.lit("other_type"))
+        .when(ut.rlike(r'[+-][0-9]{2}:[0-9]{2}"$'), F.lit("offset"))
+        .when(ut.endswith('Z"'), F.lit("zulu"))
         .otherwise(F.lit("other_string"))
     )
 

@@ -32,15 +32,17 @@ def availability_rows(lines: DataFrame, on_fatal: str = P.QUARANTINE) -> DataFra
 
 def shape_availability(rows: DataFrame) -> DataFrame:
     """Typed availability columns from kept entries (``pos``, ``e`` and document columns)."""
-    rows = rows.withColumn("av", J.text_map(F.col("e")["availability"]))
+    text = F.col("e")["availability"]
+    typed = F.from_json(text, "bikes bigint, locks bigint, overflow_capacity boolean", J.JSON_OPTIONS)
+    rows = rows.withColumns({"av": J.text_map(text), "_typed": typed})
     return rows.select(
         *[c for c in LINE_COLUMNS if c in rows.columns],
         "pos",
         J.to_int_key(F.col("e")["id"]).alias("station_key"),
         F.col("e")["id"].alias("id_text"),
-        J.to_long(F.col("av")["bikes"]).alias("availability_bikes"),
-        J.to_long(F.col("av")["locks"]).alias("availability_locks"),
-        J.to_bool(F.col("av")["overflow_capacity"]).alias("availability_overflow_capacity"),
+        F.col("_typed.bikes").alias("availability_bikes"),
+        F.col("_typed.locks").alias("availability_locks"),
+        F.col("_typed.overflow_capacity").alias("availability_overflow_capacity"),
         "updated_at_text",
         "updated_at",
         "e",
@@ -56,25 +58,29 @@ def metadata_rows(lines: DataFrame, on_fatal: str = P.QUARANTINE) -> DataFrame:
     subtitle, number_of_locks, station_center_lat, station_center_lon, e, center``.
     """
     docs = P.documents(lines, STATIONS, on_fatal)
-    keep = tuple(c for c in LINE_COLUMNS if c in lines.columns)
+    keep = tuple(c for c in LINE_COLUMNS if c in lines.columns) + ("typed",)
     return shape_metadata(P.kept_entries(docs, keep))
 
 
 def shape_metadata(rows: DataFrame) -> DataFrame:
     """Typed metadata columns from kept entries (``pos``, ``e`` and document columns)."""
-    rows = rows.withColumn("center", J.text_map(F.col("e")["center"]))
     e = F.col("e")
+    rows = rows.withColumns({
+        "center": J.text_map(e["center"]),
+        "_center": F.from_json(e["center"], "latitude double, longitude double", J.JSON_OPTIONS),
+    })
+    typed, known = F.get("typed", F.col("pos")), F.col("typed").isNotNull()
     return rows.select(
         *[c for c in LINE_COLUMNS if c in rows.columns],
         "pos",
         J.to_int_key(e["id"]).alias("station_key"),
         e["id"].alias("id_text"),
-        J.to_bool(e["in_service"]).alias("in_service"),
+        F.when(known, typed["in_service"]).otherwise(J.to_bool(e["in_service"])).alias("in_service"),
         e["title"].alias("title"),
         e["subtitle"].alias("subtitle"),
-        J.to_long(e["number_of_locks"]).alias("number_of_locks"),
-        J.to_double(F.col("center")["latitude"]).alias("station_center_lat"),
-        J.to_double(F.col("center")["longitude"]).alias("station_center_lon"),
+        F.when(known, typed["number_of_locks"]).otherwise(J.to_long(e["number_of_locks"])).alias("number_of_locks"),
+        F.col("_center.latitude").alias("station_center_lat"),
+        F.col("_center.longitude").alias("station_center_lon"),
         "e",
         "center",
         *[c for c in REJECT_COLUMNS if c in rows.columns],
@@ -173,8 +179,11 @@ def flatten_availability(lines: DataFrame) -> DataFrame:
     """Per object entry: availability's shape and its three fields as JSON text and typed."""
     ent = object_entries(lines)
     state = _nested_state(F.col("e"), "availability")
-    av = F.when(state == "object", J.text_map(F.col("e")["availability"]))
-    ent = ent.select("file_id", "line_no", "pos", state.alias("availability_state"), av.alias("av"))
+    text = F.when(state == "object", F.col("e")["availability"])
+    typed = F.from_json(text, "bikes bigint, locks bigint, overflow_capacity boolean", J.JSON_OPTIONS)
+    ent = ent.select(
+        "file_id", "line_no", "pos", state.alias("availability_state"), J.text_map(text).alias("av"), typed.alias("typed")
+    )
     texts = {name: J.value_text(F.col("av"), field) for name, field in
              (("bikes_text", "bikes"), ("locks_text", "locks"), ("overflow_text", "overflow_capacity"))}
     return ent.select(
@@ -183,9 +192,9 @@ def flatten_availability(lines: DataFrame) -> DataFrame:
         "pos",
         "availability_state",
         *[t.alias(n) for n, t in texts.items()],
-        J.to_long(F.col("av")["bikes"]).alias("availability_bikes"),
-        J.to_long(F.col("av")["locks"]).alias("availability_locks"),
-        J.to_bool(F.col("av")["overflow_capacity"]).alias("availability_overflow_capacity"),
+        F.col("typed.bikes").alias("availability_bikes"),
+        F.col("typed.locks").alias("availability_locks"),
+        F.col("typed.overflow_capacity").alias("availability_overflow_capacity"),
     )
 
 
@@ -193,15 +202,16 @@ def flatten_center(lines: DataFrame) -> DataFrame:
     """Per object entry of the stations feed: center's shape and its coordinates as doubles."""
     ent = object_entries(lines)
     state = _nested_state(F.col("e"), "center")
-    center = F.when(state == "object", J.text_map(F.col("e")["center"]))
+    text = F.when(state == "object", F.col("e")["center"])
+    center = F.from_json(text, "latitude double, longitude double", J.JSON_OPTIONS)
     ent = ent.select("file_id", "line_no", "pos", state.alias("center_state"), center.alias("c"))
     return ent.select(
         "file_id",
         "line_no",
         "pos",
         "center_state",
-        J.to_double(F.col("c")["latitude"]).alias("station_center_lat"),
-        J.to_double(F.col("c")["longitude"]).alias("station_center_lon"),
+        F.col("c.latitude").alias("station_center_lat"),
+        F.col("c.longitude").alias("station_center_lon"),
     )
 
 
@@ -284,7 +294,7 @@ def _reject_fields() -> dict[str, Column]:
     """``pos``, ``reason``, ``fatal`` and ``raw`` of a dropped line or a cut document."""
     dropped = F.col("verdict") != "keep"
     # Lines read by the fast path keep no stations text; a cut one is read again for its entry.
-    stations = F.coalesce(F.col("stations_json"), J.value_text(J.text_map(F.col("value")), "stations"))
+    stations = F.coalesce(F.col("stations_json"), P.json_field(J.text_map(F.col("value")), "stations"))
     raw = F.when(dropped, F.col("value")).otherwise(F.element_at(P.entry_texts(stations), F.col("cut_pos") + 1))
     return {
         "pos": F.when(~dropped, F.col("cut_pos")),
@@ -320,6 +330,6 @@ def entries_and_rejects(lines: DataFrame, feed: str) -> DataFrame:
         lambda x: F.struct(x["e"].alias("e"), x["pos"].alias("pos"), *[F.lit(None).cast(t).alias(n) for n, t in none.items()]),
     )
     found = F.concat(accepted, F.filter(F.array(F.when(_is_rejected(), reject)), lambda x: x.isNotNull()))
-    keep = [c for c in LINE_COLUMNS if c in lines.columns] + (["updated_at_text", "updated_at"] if feed == AVAILABILITY else [])
+    keep = [c for c in LINE_COLUMNS if c in lines.columns] + (["updated_at_text", "updated_at"] if feed == AVAILABILITY else ["typed"])
     rows = docs.select(*keep, F.inline_outer(found)).where(F.col("e").isNotNull() | F.col("reason").isNotNull())
     return shape_availability(rows) if feed == AVAILABILITY else shape_metadata(rows)

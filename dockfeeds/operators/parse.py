@@ -72,11 +72,16 @@ def envelope(lines: DataFrame) -> DataFrame:
     return staged.select(
         *lines.columns,
         F.col("_env").isNotNull().alias("parsed"),
-        J.value_text(F.col("_env"), "stations").alias("stations_json"),
-        J.value_text(F.col("_env"), "updated_at").alias("updated_at_json"),
+        json_field(F.col("_env"), "stations").alias("stations_json"),
+        json_field(F.col("_env"), "updated_at").alias("updated_at_json"),
     )
 
 
+def json_field(env: Column, key: str) -> Column:
+    """Compact JSON text of a field of the line in ``value``, whose map is ``env``; NULL when absent."""
+    return F.when(J.has_key(env, key), F.coalesce(J.value_json(F.col("value"), env[key], key), F.lit("null")))
+
+
 def _with_updated_at(docs: DataFrame) -> DataFrame:
     """Add shape, value count, first value text and parsed instant of ``updated_at``."""
     ut = F.col("updated_at_json")
@@ -88,7 +93,7 @@ def _with_updated_at(docs: DataFrame) -> DataFrame:
         .otherwise(F.lit("string"))
     )
     docs = docs.withColumn("ut_state", state)
-    text = F.when(F.col("ut_state") == "string", ut).when(F.col("ut_state") == "list", F.element_at(items, 1))
+    text = F.when(F.col("ut_state") == "string", J.unquoted(ut)).when(F.col("ut_state") == "list", F.element_at(items, 1))
     n_values = F.when(F.col("ut_state") == "string", F.lit(1)).when(items.isNotNull(), F.size(items))
     docs = docs.withColumn("ut_n_values", n_values.cast("int")).withColumn("updated_at_text", text)
     return docs.withColumn("updated_at", J.to_instant(F.col("updated_at_text"))).drop("_ut_items")
@@ -107,7 +112,7 @@ def _with_raw_entries(docs: DataFrame) -> DataFrame:
         J.is_object_text(stations), F.concat(F.lit("["), stations, F.lit("]"))
     )
     docs = docs.withColumn("_listed", listed).withColumn("_maps", J.map_array(F.col("_listed")))
-    docs = docs.withColumn("_texts", F.when(F.col("_maps").isNull(), J.text_array(F.col("_listed"))))
+    docs = docs.withColumn("_texts", F.when(F.col("_maps").isNull(), J.item_texts(F.col("_listed"))))
 
     def from_map(m: Column, i: Column) -> Column:
         kind = F.when(m.isNull(), F.lit("null")).otherwise(F.lit("object"))
@@ -115,7 +120,7 @@ def _with_raw_entries(docs: DataFrame) -> DataFrame:
 
     def from_text(t: Column, i: Column) -> Column:
         m = F.when(J.is_object_text(t), J.text_map(t))
-        kind = F.when(t.isNull(), F.lit("null")).when(m.isNotNull(), F.lit("object")).otherwise(F.lit("other"))
+        kind = F.when(t == "null", F.lit("null")).when(m.isNotNull(), F.lit("object")).otherwise(F.lit("other"))
         return F.struct(i.cast("int").alias("pos"), kind.alias("kind"), m.alias("e"))
 
     scalar = F.array(
@@ -157,9 +162,9 @@ def fast_envelope(lines: DataFrame) -> DataFrame:
     return staged.select(
         *lines.columns,
         (F.col("_fast_ok") | F.col("_env").isNotNull()).alias("parsed"),
-        J.value_text(F.col("_env"), "stations").alias("stations_json"),
-        F.when(F.col("_fast_ok"), F.col("_typed")["updated_at"])
-        .otherwise(J.value_text(F.col("_env"), "updated_at"))
+        json_field(F.col("_env"), "stations").alias("stations_json"),
+        F.when(F.col("_fast_ok"), J.value_json(F.col("value"), F.col("_typed")["updated_at"], "updated_at"))
+        .otherwise(json_field(F.col("_env"), "updated_at"))
         .alias("updated_at_json"),
         F.when(F.col("_fast_ok"), F.col("_typed")).alias("_fast"),
     )
@@ -170,9 +175,19 @@ def entry_texts(stations_json: Column) -> Column:
     listed = F.when(J.is_array_text(stations_json), stations_json).otherwise(
         F.concat(F.lit("["), stations_json, F.lit("]"))
     )
-    items = J.text_array(listed)
-    fallback = F.array(stations_json)
-    return F.transform(F.coalesce(items, fallback), lambda t: F.coalesce(t, F.lit("null")))
+    return F.coalesce(J.item_texts(listed), F.array(stations_json))
+
+
+# Fields of stations-feed entries that are not text.
+TYPED_FIELDS = "in_service boolean, number_of_locks bigint"
+
+
+def _typed_entries() -> Column:
+    """Every entry's typed fields, read with their types, if any of them might be a string; else NULL."""
+    might = F.col("value").rlike(r'"(?:in_service|number_of_locks)"[ \t\r\n]*:[ \t\r\n]*"')
+    stations = json_field(J.text_map(F.col("value")), "stations")
+    typed = F.transform(entry_texts(stations), lambda t: F.from_json(t, TYPED_FIELDS, J.JSON_OPTIONS))
+    return F.when((F.col("verdict") == "keep") & might, typed)
 
 
 def _entry_checks(x: Column, feed: str) -> tuple[Column, Column]:
@@ -220,6 +235,8 @@ def documents(lines: DataFrame, feed: str, on_fatal: str = QUARANTINE, exact_env
         verdict = verdict.when(ut_missing, F.lit("no_updated_at"))
     verdict = verdict.otherwise(F.lit("keep"))
     docs = docs.withColumn("verdict", verdict)
+    if feed == STATIONS:
+        docs = docs.withColumn("typed", _typed_entries())
 
     def checked(x: Column) -> Column:
         pre, bad_id = _entry_checks(x, feed)

@@ -91,7 +91,9 @@ def select_snapshots(
         # Equality on a plain column reaches the Parquet scan as a pushed filter.
         selected = selected.where(F.col("network") == network)
     captured = path_stamp(F.col("path"))
-    return selected.where(name.startswith(period + "-") & captured.isNotNull()).withColumn(
+    # In a stamp, minutes follow the hour without a dash.
+    prefix = period if len(period) == len("YYYY-MM-DD-HH") else period + "-"
+    return selected.where(name.startswith(prefix) & captured.isNotNull()).withColumn(
         "captured_at", captured
     )
 
