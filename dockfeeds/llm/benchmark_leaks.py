@@ -18,11 +18,18 @@ from .common import PUNCTUATION_GAPS, in_small_batches, mix, stored, word_hash_c
 SIZE_STEP = 1.25
 # Slots of the two filters that every task gets: at most this many numbers, however many items there are.
 FILTER_SLOTS = 1 << 22
+# Edits push the walks of a long window apart, so beyond this many words repetitions grow with its length.
+STEADY_WORDS = 100
+# Keys held at once while windows are embedded.
+KEYS_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
 class Search:
-    """How windows are embedded and sampled; the same for items and documents."""
+    """How windows are embedded and sampled; the same for items and documents.
+
+    Items under ``min_words`` words have classes of their own, the negative of their length.
+    """
 
     max_edits: float
     repetitions: int
@@ -30,6 +37,8 @@ class Search:
     min_words: int
 
     def size_class(self, n: int) -> int:
+        if n < self.min_words:
+            return -n
         return int(math.log(n / self.min_words, SIZE_STEP) + 1e-9)
 
     def window(self, size_class: int) -> int:
@@ -40,6 +49,10 @@ class Search:
         """Edits allowed in the longest item of a class."""
         return int(self.max_edits * self.window(size_class + 1))
 
+    def tries(self, size_class: int) -> int:
+        """Repetitions for the windows of a class."""
+        return math.ceil(self.repetitions * max(1.0, self.window(size_class) / STEADY_WORDS))
+
     def keys(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray, size_class: int) -> np.ndarray:
         """One key per repetition (columns) for the window from each start to its end.
 
@@ -48,13 +61,13 @@ class Search:
         bring walks together again after an insertion, deletion or change, and edit distance becomes
         the share of steps that differ. The words at a few sampled steps make the key.
         """
-        steps = int(1.6 * self.window(size_class))
+        steps, tries = int(1.6 * self.window(size_class)), self.tries(size_class)
         draw = np.random.default_rng([size_class, self.sampled])
-        factors = draw.integers(1, 2**63, (steps, self.repetitions), dtype=np.uint64) | np.uint64(1)
-        order = draw.random((steps, self.repetitions)).argsort(axis=0)
+        factors = draw.integers(1, 2**63, (steps, tries), dtype=np.uint64) | np.uint64(1)
+        order = draw.random((steps, tries)).argsort(axis=0)
         chosen = order < self.sampled
-        at = np.repeat(starts[:, None], self.repetitions, axis=1)
-        key = np.repeat(np.arange(self.repetitions, dtype=np.uint64)[None] + np.uint64(size_class * 1000), len(starts), axis=0)
+        at = np.repeat(starts[:, None], tries, axis=1)
+        key = np.repeat(np.arange(tries, dtype=np.uint64)[None] + np.uint64(size_class * 10_000), len(starts), axis=0)
         for step in range(steps):
             word = np.where(at < ends[:, None], words[np.minimum(at, len(words) - 1)], np.uint64(0))
             if (now := chosen[step]).any():
@@ -64,7 +77,7 @@ class Search:
 
 
 def _items(benchmark: DataFrame, search: Search, item_col: str, text_col: str) -> DataFrame:
-    """Each item's words and keys; items under ``min_words`` words are left out."""
+    """Each item's words and keys; items without words are left out."""
     source = benchmark.select(F.col(item_col).alias("item_id"), F.lower(F.col(text_col)).alias("text"))
     fields = [T.StructField("item_words", T.BinaryType()), T.StructField("size_class", T.IntegerType()),
               T.StructField("keys", T.ArrayType(T.LongType()))]
@@ -75,9 +88,12 @@ def _items(benchmark: DataFrame, search: Search, item_col: str, text_col: str) -
             rows, i = [], 0
             for words, bounds in word_hash_chunks(batch["text"], PUNCTUATION_GAPS):
                 for a, b in zip(bounds, bounds[1:]):
-                    if b - a >= search.min_words:
+                    if b > a:
                         c = search.size_class(b - a)
-                        keys = search.keys(words, np.array([a]), np.array([a + search.window(c)]), c)[0]
+                        if c < 0:
+                            keys = whole_keys(words[a:b], b - a)
+                        else:
+                            keys = search.keys(words, np.array([a]), np.array([a + search.window(c)]), c)[0]
                         rows.append((batch["item_id"].iloc[i], words[a:b].tobytes(), c, keys))
                     i += 1
             if rows:
@@ -87,11 +103,14 @@ def _items(benchmark: DataFrame, search: Search, item_col: str, text_col: str) -
 
 
 def _slots(values: DataFrame) -> np.ndarray:
-    """A fixed-size filter that has every value's slot set."""
-    seen = np.zeros(FILTER_SLOTS, bool)
-    slots = values.select(F.pmod(F.col("value"), F.lit(FILTER_SLOTS)).cast("int").alias("slot")).distinct()
-    seen[[r["slot"] for r in slots.collect()]] = True
-    return seen
+    """A fixed-size filter that has every value's slot set; Spark sends it as words of 64 slots."""
+    slot = F.pmod(F.col("value"), F.lit(FILTER_SLOTS))
+    bits = F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits")
+    filled = values.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 64).alias("at")).agg(bits)
+    words = np.zeros(FILTER_SLOTS // 64, "<i8")
+    for r in filled.collect():
+        words[r["at"]] = r["bits"]
+    return np.unpackbits(words.view(np.uint8), bitorder="little").astype(bool)
 
 
 def _slot(values: np.ndarray) -> np.ndarray:
@@ -103,6 +122,28 @@ def word_pairs(words: np.ndarray) -> np.ndarray:
     return mix(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:]).view(np.int64)
 
 
+def whole_keys(words: np.ndarray, n: int) -> np.ndarray:
+    """A key for each stretch of ``n`` words, made of all of them."""
+    key = np.full(len(words) - n + 1, n, np.uint64)
+    for i in range(n):
+        key = mix(key * np.uint64(0x9E3779B97F4A7C15) + words[i : i + len(key)])
+    return key.view(np.int64)
+
+
+def _short_windows(words, bounds, known_keys, n: int):
+    """``_windows`` for items of ``n`` words, too few to allow for edits: the first of equal ones in each text."""
+    if len(words) < n:
+        return
+    keys = whole_keys(words, n)
+    hit = np.flatnonzero(known_keys[_slot(keys)])
+    text = np.searchsorted(bounds, hit, side="right") - 1
+    inside = hit + n <= bounds[text + 1]
+    hit, text = hit[inside], text[inside]
+    for row in np.unique(np.stack([text, keys[hit]]), axis=1, return_index=True)[1]:
+        a, t = hit[row], text[row]
+        yield t, a - bounds[t], words[a : a + n], keys[a : a + 1]
+
+
 def _windows(words, bounds, known, known_keys, search: Search, classes: list[int]):
     """(text, first word, window end, keys) of windows that may hold an item.
 
@@ -116,17 +157,20 @@ def _windows(words, bounds, known, known_keys, search: Search, classes: list[int
     text_of = np.searchsorted(bounds, begins, side="right") - 1
     ends = bounds[text_of + 1]
     for c in classes:
+        if c < 0:
+            yield from _short_windows(words, bounds, known_keys, -c)
+            continue
         size, edits = search.window(c), search.edits(c)
         stop = np.minimum(begins + size, ends)
-        may = (count[stop - 1] - count[begins] <= 2 * edits) & (stop - begins >= size - edits)
-        if may.any():
-            begin, end, text, last = begins[may], stop[may], text_of[may], ends[may]
-            keys = search.keys(words, begin, end, c)
+        may = np.flatnonzero((count[stop - 1] - count[begins] <= 2 * edits) & (stop - begins >= size - edits))
+        reach = search.window(c + 1) + 2 * edits
+        step = max(1, KEYS_AT_ONCE // search.tries(c))
+        for part in (may[i : i + step] for i in range(0, len(may), step)):
+            keys = search.keys(words, part, stop[part], c)
             hit = known_keys[_slot(keys)]
-            reach = search.window(c + 1) + 2 * edits
             for row in np.flatnonzero(hit.any(axis=1)):
-                a, t = begin[row], text[row]
-                yield t, a - bounds[t], words[a : min(a + reach, last[row])], keys[row][hit[row]]
+                a, t = part[row], text_of[part[row]]
+                yield t, a - bounds[t], words[a : min(a + reach, ends[a])], keys[row][hit[row]]
 
 
 def fewest_edits(item: np.ndarray, window: np.ndarray, most: int) -> tuple[int, int] | None:
@@ -138,18 +182,21 @@ def fewest_edits(item: np.ndarray, window: np.ndarray, most: int) -> tuple[int,
     if len(window) >= n and np.array_equal(item, window[:n]):
         return 0, n
     a, b = item.tolist(), window[: n + most].tolist()
-    # Only cells within ``most`` of the diagonal can stay within ``most`` edits.
-    over = most + 1
-    row = [min(j, over) for j in range(len(b) + 1)]
-    for i, x in enumerate(a, 1):
-        last, row = row, [over] * (len(b) + 1)
-        row[0] = min(i, over)
-        for j in range(max(1, i - most), min(len(b), i + most) + 1):
-            row[j] = min(last[j] + 1, row[j - 1] + 1, last[j - 1] + (x != b[j - 1]))
-        if min(row) > most:
-            return None
-    edits = min(row)
-    return (edits, row.index(edits)) if edits <= most else None
+    # How many words of the item each diagonal (place in the window less place in the item) gets through.
+    reached: dict[int, int] = {}
+    for edits in range(most + 1):
+        before, reached = reached, {}
+        for d in range(-edits, edits + 1):
+            i = max(before.get(d, -1) + 1, before.get(d - 1, -1), before.get(d + 1, -1) + 1) if edits else 0
+            i = min(i, n, len(b) - d)
+            if i < 0 or i + d < 0:
+                continue
+            while i < n and i + d < len(b) and a[i] == b[i + d]:
+                i += 1
+            if i == n:
+                return edits, n + d
+            reached[d] = i
+    return None
 
 
 def find_leaks(
@@ -172,11 +219,14 @@ def find_leaks(
 
     Windows as long as the items start at every word of every text. Each is embedded by random walks
     that turn edit distance into Hamming distance, and a few sampled steps of each walk make a key;
-    windows and items that share one of ``repetitions`` keys are compared exactly. More repetitions
-    find more: 24 find over 99 % of passages at one edit in ten words. Tasks get two filters of fixed
+    windows and items that share a key are compared exactly. More ``repetitions`` of the walk, each with its key,
+    find more: 24 for windows of up to 100 words, and in proportion to the length beyond, find 98 % of passages or more
+    at one edit in ten words, and every exact copy. Tasks get two filters of fixed
     size, so only windows with a key that some item may have leave them; matching is a join.
 
-    Defined cases: items under ``min_words`` words, null items and null or empty texts match nothing;
+    Items under ``min_words`` words are found where a document holds exactly their words.
+
+    Defined cases: null items, items without words and null or empty texts match nothing;
     rows that repeat an id are searched each and reported together; null ids are reported as null.
     """
     search = Search(max_edits, repetitions, sampled, min_words)
