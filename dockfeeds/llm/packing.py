@@ -123,26 +123,68 @@ class _Bins:
         self.replace(b, [], [other])
 
 
+def _best_fit(bins: _Bins) -> None:
+    """Put each piece, longest first, into the fullest bin with room."""
+    for i in np.argsort([-n for n in bins.lengths], kind="stable").tolist():
+        to = bins.fitting(bins.lengths[i])
+        bins.replace(bins.open() if to is None else to, [], [i])
+
+
+def _fill_in_turn(bins: _Bins) -> None:
+    """Fill one bin after another: the longest piece left, then one or two that fill the rest best."""
+    left: dict[int, list[int]] = defaultdict(list)
+    for i, n in enumerate(bins.lengths):
+        left[n].append(i)
+    used = sum(1 << n for n in left)
+
+    def longest(most: int) -> int:
+        """The longest length left up to ``most``, or 0."""
+        return max(0, (used & ((1 << most + 1) - 1)).bit_length() - 1) if most > 0 else 0
+
+    while used:
+        room, chosen = bins.capacity, []
+        best = (longest(room),)
+        while best[0]:
+            for n in filter(None, best):
+                chosen.append(left[n].pop())
+                room -= n
+                if not left[n]:
+                    used &= ~(1 << n)
+            best, n = (0,), longest(room)
+            while n and 2 * n > sum(best) < room:
+                second = longest(min(room - n, n if len(left[n]) > 1 else n - 1))
+                best = max(best, (n, second), key=sum)
+                n = longest(n - 1)
+        bins.replace(bins.open(), [], chosen)
+
+
 def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """A bin and an offset in it for each length, by best fit and then local search.
 
     Pieces go, longest first, to the fullest bin with room. Then the emptiest bin is emptied: its
     pieces move to other bins, or one or two of them change places with one shorter piece, each time
     making the other bin fuller. The search ends at the first bin that it can't empty, or once
-    the bins are as few as the tokens can fill.
+    the bins are as few as the tokens can fill. If they aren't, the search also starts from bins that
+    were filled in turn, which suits lengths of which only certain threes or fours fit, and the better result counts.
     """
-    bins = _Bins(lengths, capacity)
-    for i in np.argsort(-lengths, kind="stable").tolist():
-        to = bins.fitting(bins.lengths[i])
-        bins.replace(bins.open() if to is None else to, [], [i])
-    emptiest = sorted(range(len(bins.items)), key=lambda b: (-bins.free[b], b))
-    # No arrangement takes fewer bins than the tokens fill, so there may be none or few to empty.
-    spare = len(bins.items) - -(-int(lengths.sum()) // capacity)
-    for b in emptiest[:spare]:
-        while bins.items[b] and bins.free[b] and bins.lighten(b):
-            pass
-        if bins.items[b]:
+    least = -(-int(lengths.sum()) // capacity)
+    best = None
+    for fill in (_best_fit, _fill_in_turn):
+        bins = _Bins(lengths, capacity)
+        fill(bins)
+        emptiest = sorted(range(len(bins.items)), key=lambda b: (-bins.free[b], b))
+        # No arrangement takes fewer bins than the tokens fill, so there may be none or few to empty.
+        for b in emptiest[: len(bins.items) - least]:
+            while bins.items[b] and bins.free[b] and bins.lighten(b):
+                pass
+            if bins.items[b]:
+                break
+        count = sum(map(bool, bins.items))
+        if best is None or count < best[0]:
+            best = count, bins
+        if count <= least:
             break
+    bins = best[1]
     offsets = np.zeros(len(lengths), np.int64)
     for items in bins.items:
         place = 0

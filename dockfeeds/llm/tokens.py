@@ -42,15 +42,29 @@ def read_vocabulary(tokenizer_file: str) -> dict[bytes, int]:
     return {bytes(letters[c] for c in token): i for token, i in vocab.items() if token not in special}
 
 
-def encoder(vocabulary: dict[bytes, int]) -> Callable[[str], list[int]]:
-    """A function from a text to its ids; special tokens' names in a text are ordinary text."""
+def read_special_tokens(tokenizer_file: str) -> dict[str, int]:
+    """Special tokens by name, such as the end of a text, from a tokenizer's JSON file."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        return {t["content"]: t["id"] for t in json.load(file).get("added_tokens", [])}
+
+
+def encoder(vocabulary: dict[bytes, int], special: dict[str, int] | None = None) -> Callable[[str], list[int]]:
+    """A function from a text to its ids; names of ``special`` tokens in a text get those tokens' ids."""
+    special = special or {}
     key = id(vocabulary)
     if key not in _encodings:
         _encodings.clear()
         _encodings[key] = tiktoken.Encoding(
-            "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={}
+            "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens=special
         )
-    return _encodings[key].encode_ordinary
+    encoding = _encodings[key]
+
+    def encode(text: str) -> list[int]:
+        if any(name in text for name in special):
+            return encoding.encode(text, allowed_special="all")
+        return encoding.encode_ordinary(text)
+
+    return encode
 
 
 def token_pieces(
@@ -69,6 +83,7 @@ def token_pieces(
     Each input row gives its own pieces, also when ids repeat.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_file))
+    special = read_special_tokens(tokenizer_file)
     source = docs.select(id_col, text_col)
     schema = T.StructType(
         [
@@ -81,7 +96,7 @@ def token_pieces(
     )
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(vocabulary.value)
+        encode = encoder(vocabulary.value, special)
         for batch in batches:
             rows, size = [], 0
             for key, text in zip(batch.iloc[:, 0], batch.iloc[:, 1]):
