@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -51,6 +53,9 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # Names such as "has-sidebar" tell what is elsewhere on the page.
 _LAYOUT_NAME = re.compile(r"(?<![^\s])(?:has|no|with|without)[-_]\S*")
+# Names such as "search-tip" or "author-note" are about something, not made of it.
+_TOPIC_NAME = re.compile(r"(?<![^\s])(?:author|login|menu|search|share|sharing|social|tags)[-_](?:guide|note|quote|story|tip)s?(?![^\s])")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # A small labelled table of blocks: page, where the block stands, words, linked words, and whether it is
 # main text. "text" is inside an article or main element, "aside" inside an element of another purpose,
@@ -82,7 +87,8 @@ tour plain 22 20 1 | tour plain 17 17 1 | menu plain 2 2 0 | menu plain 1 0 0 |
 trip plain 3 3 0 | trip plain 2 0 1 | trip plain 33 0 1 | diary plain 2 2 0 | diary plain 1 0 1 | diary plain 9 0 1
 recipe plain 4 4 0 | recipe plain 3 0 1 | recipe plain 5 0 1 | plan plain 1 1 0 | plan plain 2 0 0 | plan plain 1 1 0
 tools plain 2 0 1 | tools plain 2 0 1 | tools plain 2 2 0 | times plain 1 0 1 | times plain 1 0 1 | times plain 3 3 0
-sizes plain 3 0 1 | sizes plain 3 0 1 | sizes plain 1 1 0 | months plain 4 0 1 | months plain 1 0 1 | months plain 2 2 0
+mega aside 20 20 0 | mega plain 2 0 1 | mega plain 30 0 1 | mega aside 64 60 0
+links aside 35 35 0 | links text 2 0 1 | links text 30 0 1 | links aside 150 150 0 | sizes plain 3 0 1 | sizes plain 3 0 1 | sizes plain 1 1 0 | months plain 4 0 1 | months plain 1 0 1 | months plain 2 2 0
 """
 PLACES = {"text": 0, "plain": 1, "aside": 2}
 
@@ -98,12 +104,14 @@ class Block:
 @dataclass(frozen=True)
 class _Scope:
     """What the open elements say about text in them: whether an article or main element is around it, the
-    innermost aside element, the innermost one inside that article, and how many hold other texts."""
+    innermost aside element, the innermost one inside that article, how many hold other texts, and whether
+    the innermost one is the article's own header."""
 
     in_text: bool = False
     aside: int = -1
     aside_in_text: int = -1
     others: int = 0
+    own_header: bool = False
 
 
 def text_blocks(page: str | None) -> list[Block]:
@@ -112,6 +120,7 @@ def text_blocks(page: str | None) -> list[Block]:
     parts: list[str] = []
     linked: list[str] = []
     open_tags: list[tuple[str, _Scope]] = []
+    places: defaultdict[str, list[int]] = defaultdict(list)
     asides: list[tuple[_Scope, bool]] = []
     links = 0
 
@@ -124,15 +133,15 @@ def text_blocks(page: str | None) -> list[Block]:
         parts.clear()
         linked.clear()
 
+    def end_from(place: int) -> None:
+        while len(open_tags) > place:
+            places[open_tags.pop()[0]].pop()
+
     def end_implied(tag: str) -> None:
-        ended = ENDED_BY.get(tag, set()) | {"p"}
-        cut = len(open_tags)
-        for i in range(len(open_tags) - 1, -1, -1):
-            if open_tags[i][0] in KEEPS_OPEN:
-                break
-            if open_tags[i][0] in ended:
-                cut = i
-        del open_tags[cut:]
+        kept = max((places[t][-1] for t in KEEPS_OPEN if places[t]), default=-1)
+        ended = [places[t] for t in ("p", *ENDED_BY.get(tag, ())) if places[t] and places[t][-1] > kept]
+        if ended:
+            end_from(min(at[bisect_right(at, kept)] for at in ended))
 
     for token in _TOKEN.finditer(page or ""):
         text = token[0]
@@ -159,14 +168,15 @@ def text_blocks(page: str | None) -> list[Block]:
             scope = open_tags[-1][1] if open_tags else _Scope()
             kind, other = _kind(tag, token[4])
             if kind == PLACES["aside"]:
-                asides.append((scope, other))
-                scope = _Scope(scope.in_text, len(asides) - 1, len(asides) - 1, scope.others + other)
-            elif kind == PLACES["text"]:
+                own = tag == "header" and scope.in_text and scope.aside_in_text < 0
+                asides.append((scope, other and not own))
+                scope = _Scope(scope.in_text, len(asides) - 1, len(asides) - 1, scope.others + asides[-1][1], own)
+            elif kind == PLACES["text"] or tag in HEADINGS and scope.own_header:
                 scope = _Scope(True, scope.aside, -1, scope.others)
+            places[tag].append(len(open_tags))
             open_tags.append((tag, scope))
-        elif any(t == tag for t, _ in open_tags):
-            while open_tags.pop()[0] != tag:
-                pass
+        elif places[tag]:
+            end_from(places[tag][-1])
     close()
     return _placed(found, asides)
 
@@ -204,7 +214,9 @@ def _kind(tag: str, attributes: str) -> tuple[int, bool]:
     """What an element says about the text in it, see ``PLACES``, and whether it holds other texts than the article."""
     if tag in TEXT_TAGS:
         return PLACES["text"], False
-    values = (_LAYOUT_NAME.sub(" ", (m[1] or m[2] or m[3] or "").lower()) for m in _NAMES.finditer(attributes))
+    values = (
+        _TOPIC_NAME.sub(" ", _LAYOUT_NAME.sub(" ", (m[1] or m[2] or m[3] or "").lower())) for m in _NAMES.finditer(attributes)
+    )
     names = {w for value in values for w in re.split(r"[^a-z]+", value)} if tag not in ("body", "html") else set()
     if tag in ASIDE_TAGS or names & ASIDE_WORDS:
         return PLACES["aside"], tag in OTHER_TAGS or bool(names & OTHER_WORDS)

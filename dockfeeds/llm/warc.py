@@ -7,7 +7,8 @@ import uuid
 import zlib
 from base64 import b32decode, b32encode
 from collections.abc import Iterator
-from urllib.parse import quote, urlsplit
+from itertools import islice
+from urllib.parse import quote, unquote, urlsplit
 
 import pandas as pd
 from pyarrow import fs
@@ -58,6 +59,10 @@ def with_revisits(captures: DataFrame, min_bytes: int = 1000) -> DataFrame:
     ).drop("original")
 
 
+def _record_id(capture_id: str) -> str:
+    return f"<urn:capture:{quote(capture_id, safe='')}>"
+
+
 def _record(row) -> bytes:
     """One WARC record; a revisit keeps the HTTP header, which states the full payload's length."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {row.n_bytes}\r\n\r\n"
@@ -65,12 +70,12 @@ def _record(row) -> bytes:
     block = http.encode() + (b"" if revisit else row.payload)
     head = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>",
+        "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>" if row.capture_id is None else _record_id(row.capture_id),
         "WARC-Date": row.captured_at.strftime("%Y-%m-%dT%H:%M:%SZ") if pd.notna(row.captured_at) else None,
         "WARC-Target-URI": None if row.url is None else quote(row.url, safe="!#$%&'()*+,/:;=?@[]~"),
         "WARC-Payload-Digest": f"sha1:{b32encode(bytes.fromhex(row.digest)).decode()}",
         "WARC-Profile": PROFILE if revisit else None,
-        "WARC-Refers-To": f"<urn:capture:{row.refers_to}>" if revisit else None,
+        "WARC-Refers-To": _record_id(row.refers_to) if revisit else None,
         "Content-Type": "application/http;msgtype=response",
         "Content-Length": str(len(block)),
     }
@@ -86,6 +91,9 @@ def write_archives(captures: DataFrame, folder: str, file_bytes: int = 256 * 102
     index entry (path, offset, length) suffices to read it. A task starts a new file at ``file_bytes``
     and gives each file's entries sorted by URL key and time: one run. A task that runs again writes
     new files, and only entries of finished tasks are kept.
+
+    A record's id is made from its capture's id, so a revisit names its response's record. Null URLs, times
+    and capture ids are left out of a record's header; no captures give no files and no entries.
     """
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -156,12 +164,12 @@ def merge_runs(runs: list[list]) -> Iterator:
             node //= 2
 
 
-def merge_index(runs: DataFrame) -> DataFrame:
-    """All index runs as one history: ordered by URL key and time over the whole result.
+def merge_index(runs: DataFrame, task_entries: int = 200_000) -> DataFrame:
+    """All index runs as one stored history: ordered by URL key and time over its files in order of name.
 
-    Entries are dealt out by ranges of the full order, so a URL with very many captures is split by
-    time and id. What reaches a task are stretches of sorted runs; it finds where each begins and
-    merges them. Partitions follow one another in order.
+    Entries are dealt out by ranges of the full order, about ``task_entries`` to each, so a URL with very many
+    captures is split by time and id. What reaches a task are stretches of sorted runs; it finds where each
+    begins and merges them. No entries give an empty index; missing times and ids come first.
     """
     names = runs.columns
 
@@ -174,11 +182,12 @@ def merge_index(runs: DataFrame) -> DataFrame:
                 if not stretches or key < stretches[-1][-1][0]:
                     stretches.append([])
                 stretches[-1].append((key, entry))
-        merged = list(merge_runs(stretches))
-        if merged:
-            yield pd.DataFrame(merged, columns=names)
+        merged = merge_runs(stretches)
+        while part := list(islice(merged, 10_000)):
+            yield pd.DataFrame(part, columns=names)
 
-    return runs.repartitionByRange(*INDEX_ORDER).mapInPandas(merge, runs.schema)
+    ranges = 1 + runs.count() // task_entries
+    return stored(runs.repartitionByRange(ranges, *INDEX_ORDER).mapInPandas(merge, runs.schema), "capture-index")
 
 
 def read_records(index: DataFrame, task_bytes: int = 64 * 1024 * 1024) -> DataFrame:
@@ -215,5 +224,5 @@ def _parse(record: bytes) -> tuple:
         return hashlib.sha1(payload).hexdigest(), len(payload), None, payload
     stated = dict(line.split(": ", 1) for line in http.decode().split("\r\n")[1:])
     digest = b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
-    original = fields["WARC-Refers-To"].removeprefix("<urn:capture:").removesuffix(">")
+    original = unquote(fields["WARC-Refers-To"].removeprefix("<urn:capture:").removesuffix(">"))
     return digest, int(stated["Content-Length"]), original, None
