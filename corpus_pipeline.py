@@ -1,11 +1,17 @@
 """From raw documents to packed training sequences, one stage at a time.
 
 Each stage takes (spark, docs, base_dir) and returns what it keeps. Its result is written as Parquet
-and read again as the next stage's documents, so a failed run can resume at any stage.
+and read again as the next stage's documents, so no stage repeats the work of those before it.
+
+Documents need ``doc_id`` and ``text``. Other columns pass through all stages but the last as they are, whatever
+their names; only ``n_chars``, where there is one, follows the text. A null text is an empty text, and an
+empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,17 +27,25 @@ from dockfeeds.llm.tokens import token_pieces
 MIN_QUALITY = 0.3
 
 
+def _keeping_columns(docs: DataFrame, made: tuple[str, ...], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``step`` applied to ``docs``, whose own columns keep their values where the step makes ones of these names."""
+    away = {c: f"{c} of the document" for c in made if c in docs.columns}
+    done = step(docs.withColumnsRenamed(away))
+    return done.drop(*away).withColumnsRenamed({v: k for k, v in away.items()}).select(*[f"`{c}`" for c in docs.columns])
+
+
 def good_text(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that are likely enough to be good text, as the labelled ones are."""
     model = train_quality_model(docs, spark.read.parquet(f"{base_dir}/labels.parquet"))
-    return score_quality(docs, model).where(F.col("score") >= MIN_QUALITY).select(*docs.columns)
+    return _keeping_columns(docs, ("score",), lambda d: score_quality(d, model).where(F.col("score") >= MIN_QUALITY))
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without the lines that ten or more of them share; ``n_chars`` follows the text."""
-    return drop_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(
-        *docs.columns
-    )
+    kept = _keeping_columns(docs, ("n_lines", "n_dropped"), drop_repeated_lines)
+    if "n_chars" not in docs.columns:
+        return kept
+    return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
