@@ -10,6 +10,7 @@ written output reads back as.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .operators import collection as CO
 from .operators import enrich as E
@@ -504,15 +505,12 @@ def dump_stages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def compact_json(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Split both feeds' files into compact documents and write the compacted files."""
-    work = new_work_dir(spark, "compacted")
-    for feed in (AVAILABILITY, STATIONS):
-        CP.write_compacted(A.feed_files(spark, base_dir, feed), f"{work}/{feed}")
-    return _both(
-        lambda s, b, f: CP.compact_documents(A.feed_files(s, b, f)).select("file_id", "doc_no", "doc", "error"),
-        spark,
-        base_dir,
-    )
+    """Split both feeds' files into compact documents and write them as text files named ``...-out.txt``."""
+    files = A.feed_files(spark, base_dir, AVAILABILITY).unionByName(A.feed_files(spark, base_dir, STATIONS))
+    parsed = checkpointed(CP.with_documents(files).drop("body"))
+    compacted = CP.compacted_files(parsed).select(F.col("path").alias("name"), "file_id", F.col("body").alias("text"))
+    sinks.write_named_files(compacted, new_work_dir(spark, "compacted"), ["file_id"])
+    return CP.compact_documents(parsed).select("file_id", "doc_no", "doc", "error")
 
 
 def pack_small_files(spark: SparkSession, base_dir: str) -> DataFrame:
