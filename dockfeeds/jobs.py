@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from .operators import collection as CO
 from .operators import enrich as E
 from .operators import fetches as FE
+from .operators import fleet as FL
 from .operators import geo as GE
 from .operators import models as MO
 from .operators import observations as OB
@@ -22,9 +23,12 @@ from .operators import rebalancing as RB
 from .operators import stations as ST
 from .operators import feeds as FD
 from .operators import parse as P
+from .plans import backfill as BF
 from .plans import enrichment as EN
 from .plans import gbfs as GB
+from .plans import open_data as OD
 from .plans import outputs as OU
+from .plans import prune as PR
 from .plans import sinks
 from .schema import AVAILABILITY, STATIONS
 from .session import checkpointed, new_work_dir
@@ -513,6 +517,28 @@ def compact_json(spark: SparkSession, base_dir: str) -> DataFrame:
     return CP.compact_documents(parsed).select("file_id", "doc_no", "doc", "error")
 
 
+def prune_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Copy the availability archive without files that add nothing; one row per file."""
+    return PR.prune_archive(A.table(spark, base_dir, "avail_files"), new_work_dir(spark, "pruned"))
+
+
+def daily_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write each network's observations as one CSV file a day; one row per file."""
+    return OD.daily_csv_export(_obs(spark, base_dir), _meta_one(spark, base_dir), new_work_dir(spark, "open-data"))
+
+
+def backfill_collection_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observations recovered from logged payloads, which are stored as additions to the archive."""
+    return BF.backfill_collection_gaps(
+        A.availability_files(spark, base_dir), _obs(spark, base_dir), A.fetches(spark, base_dir), new_work_dir(spark, "additions")
+    )
+
+
+def fleet_in_use_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each network's fleet per day, and the bikes out at its busiest moment."""
+    return FL.fleet_in_use_daily(_obs(spark, base_dir), A.networks(spark, base_dir))
+
+
 def pack_small_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rewrite both feeds' files as one partitioned line table and read it back."""
     path = new_work_dir(spark, "packed")

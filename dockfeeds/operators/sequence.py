@@ -54,7 +54,12 @@ def number_runs(
     df: DataFrame, keys: list[str], order: list[str], starts: str, bucket: Column, name: str = "run_no"
 ) -> DataFrame:
     """Add ``run_no``: how many rows flagged in ``starts`` came at or before this row, per key."""
-    df = df.withColumn("_bucket", bucket).withColumn("_start", F.col(starts).cast("int"))
+    return running_total(df, keys, order, F.col(starts).cast("int"), bucket, name)
+
+
+def running_total(df: DataFrame, keys: list[str], order: list[str], value: Column, bucket: Column, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the key's rows up to this one, by ``order`` without ties."""
+    df = df.withColumn("_bucket", bucket).withColumn("_start", value)
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
