@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ..operators import sequence as SQ
 from ..operators.collection import collection_gaps
-from ..operators.feeds import availability_rows
+from ..operators.feeds import availability_values
 from ..operators.fetches import archive_manifest, archived_files
+from ..operators.parse import keep_where
 from ..schema import AVAILABILITY
 from ..session import checkpointed
 from ..sources.files import scan_lines
@@ -38,7 +39,7 @@ def backfill_collection_gaps(files: DataFrame, obs: DataFrame, fetches: DataFram
     stored = archived_files(used, AVAILABILITY)
     hashed = F.xxhash64("path", F.col("file_id")).alias("file_id")
     stored.select(hashed, *[c for c in stored.columns if c != "file_id"]).write.mode("append").parquet(path)
-    rows = availability_rows(scan_lines(stored, keep=("network", "path"))).where("updated_at is not null")
+    rows = keep_where(availability_values(scan_lines(stored, keep=("network", "path"))), F.col("updated_at").isNotNull())
     first = F.min_by(
         F.struct("network", F.col("availability_bikes").alias("bikes"), F.col("availability_locks").alias("locks"), F.col("file_id").alias("fetch_id")),
         F.struct("file_id", "line_no", "pos"),
