@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.feeds import availability_rows
+from ..operators.feeds import availability_values
 from ..operators.observations import distinct_observations
 from ..session import checkpointed
 from ..sources.archive import spread
@@ -14,7 +14,7 @@ from ..sources.files import scan_lines
 
 def _entries(files: DataFrame) -> DataFrame:
     return checkpointed(
-        availability_rows(scan_lines(spread(files), keep=("network", "path"))).select(
+        availability_values(scan_lines(spread(files), keep=("network", "path"))).select(
             "file_id", "line_no", "pos", "network", "station_key", "updated_at",
             "availability_bikes", "availability_locks", "availability_overflow_capacity",
         )
