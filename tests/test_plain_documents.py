@@ -13,6 +13,7 @@ STATIONS = [
     f"[{ENTRY},{ENTRY}]", ENTRY, f"[{ENTRY},null,{ENTRY}]", "[]", "null", f'[{ENTRY},{{"id":null}}]', f'[{ENTRY},{{"id":"x"}},{ENTRY}]',
     '[{"id":1,"id":2,"availability":{"bikes":3}}]', '[{"id":"0012"}]', '[{"id":1,"availability":{"bikes":"3","locks":2}}]',
     '[{"id":1,"availability":null}]', '[{"id":1,"availability":{"bikes":1},"availability":{"bikes":2}}]',
+    '[{"id":-0,"availability":{"bikes":4}}]', '[{"id":"12","availability":{"bikes":4}}]',
     '[{"\\u0069d":5,"availability":{"bikes":4}}]', '[{"id":99999999999,"availability":{}}]', "[7]",
 ]
 LINES = [f'{{"stations":{s},{TIME}}}' for s in STATIONS] + [
@@ -35,6 +36,14 @@ def test_values_equal_those_of_the_full_rules(spark):
     assert FD._plain_documents(lines).where("_plain is not null").select("file_id").first().file_id == 0
 
 
+def test_stored_lines_give_the_same_values_and_rejects_without_a_second_parse(spark):
+    lines = scan_lines(_files(spark, LINES))
+    stored = FD.stored_availability_lines(lines)
+    assert stored.where("_plain is not null and value is not null").count() == 0
+    for read in (FD.availability_values, lambda rows: FD.reject_report(rows, "availability")):
+        assert sorted(map(str, read(stored).collect())) == sorted(map(str, read(lines).collect()))
+
+
 def test_lines_end_at_both_kinds_of_break(spark):
     bodies = ["", "\n", "a\r\nb\r", "a\n\n", "\r\r\nx\n\r\n", "é\r\n", None]
     found = scan_lines(_files(spark, bodies)).groupBy("file_id").agg(
