@@ -146,26 +146,32 @@ def inferred_checkouts_daily(changes: DataFrame, max_gap: int = 3600) -> DataFra
 
 def empty_full_episodes(obs: DataFrame) -> DataFrame:
     """Maximal runs of consecutive valid observations in which a station stayed empty or full."""
-    state = F.when(F.col("bikes") == 0, F.lit("empty")).when(F.col("locks") == 0, F.lit("full")).otherwise(F.lit("normal"))
-    v = valid_observations(obs).select("station_key", "updated_at", state.alias("state"))
+    # A number, since names can't be grouped by hash: 1 is empty, 2 full and 0 neither.
+    state = F.when(F.col("bikes") == 0, 1).when(F.col("locks") == 0, 2).otherwise(0)
     day = F.to_date("updated_at")
-    paired = SQ.with_previous(v, ["station_key"], ["updated_at"], ["state"], day)
-    paired = paired.withColumn(
-        "_start", F.col("prev_state").isNull() | (F.col("prev_state") != F.col("state"))
-    )
-    numbered = SQ.number_runs(paired, ["station_key"], ["updated_at"], "_start", day)
-    runs = numbered.groupBy("station_key", "run_no").agg(
-        F.first("state").alias("state"),
-        F.min("updated_at").alias("started_at"),
-        F.max("updated_at").alias("last_seen_at"),
-        F.count(F.lit(1)).alias("n_obs"),
-    )
-    nxt = runs.select("station_key", (F.col("run_no") - 1).alias("run_no"), F.col("started_at").alias("ended_at"))
-    return (
-        runs.where(F.col("state") != "normal")
-        .join(nxt, ["station_key", "run_no"], "left")
-        .select("station_key", "state", "started_at", "last_seen_at", "ended_at", "n_obs")
-    )
+    v = valid_observations(obs).select("station_key", "updated_at", state.alias("state"))
+    paired = SQ.with_previous(v, ["station_key"], ["updated_at"], ["state"], day, place="place")
+    # Only the observations that begin a run go on; what lies between follows from their places and times.
+    starts = paired.where(F.col("prev_state").isNull() | (F.col("prev_state") != F.col("state"))).withColumn("day", day)
+    days = v.groupBy("station_key", day.alias("day")).agg(F.count(F.lit(1)).alias("n"), F.max("updated_at").alias("last"))
+    station = Window.partitionBy("station_key")
+    earlier = station.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(
+        "station_key", "day", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_before"),
+        F.sum("n").over(station).alias("n_all"), F.max("last").over(station).alias("last_of_all"),
+    )
+    starts = starts.join(days, ["station_key", "day"]).withColumn("place", F.col("n_before") + F.col("place"))
+    following = station.orderBy("updated_at")
+    runs = starts.select(
+        "station_key",
+        "state",
+        F.col("updated_at").alias("started_at"),
+        F.coalesce(F.lead("prev_updated_at").over(following), "last_of_all").alias("last_seen_at"),
+        F.lead("updated_at").over(following).alias("ended_at"),
+        (F.coalesce(F.lead("place").over(following), F.col("n_all") + 1) - F.col("place")).alias("n_obs"),
+    )
+    named = F.when(F.col("state") == 1, F.lit("empty")).otherwise(F.lit("full"))
+    return runs.where(F.col("state") != 0).withColumn("state", named)
 
 
 def bikes_rolling_mean(obs: DataFrame, span_seconds: int = 3600) -> DataFrame:

@@ -26,26 +26,34 @@ def with_previous(
     carry: list[str],
     bucket: Column,
     prefix: str = "prev_",
+    place: str | None = None,
 ) -> DataFrame:
     """Add ``prev_<c>`` for each ``c`` in ``order + carry``: the previous row of the same key.
 
+    With ``place``, a column of that name also numbers the rows of each key and bucket from 1.
+
     Rows are ordered by ``order`` within ``keys``; ``bucket`` (usually the day of the first order
-    column) must not decrease along that order. The per-(key, day) boundary table derives from
-    the same windowed frame, so its shuffle is reused and the input is read once.
+    column) must not decrease along that order. The per-(key, day) boundary table is grouped from the
+    dealt rows, without sorting them again where ``order`` and ``carry`` have values of fixed length.
     """
     fields = list(dict.fromkeys(order + carry))
-    df = df.withColumn("_bucket", bucket)
+    df = df.withColumn("_bucket", bucket).repartition(*keys, "_bucket")
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    packed = F.struct(*_cols(fields))
-    wf = df.select("*", F.lag(packed).over(w).alias("_prev"), F.last(packed).over(whole).alias("_last"))
-    last = wf.groupBy(*keys, "_bucket").agg(F.max("_last").alias("_last"))
+    wf = df.select("*", F.lag(F.struct(*_cols(fields))).over(w).alias("_prev"))
+    if place:
+        wf = wf.withColumn(place, F.row_number().over(w))
+    latest = F.col(order[0]) if len(order) == 1 else F.struct(*_cols(order))
+    # A column each, since structs can't be grouped by hash.
+    last = df.groupBy(*keys, "_bucket").agg(
+        *[(F.max(c) if [c] == order else F.max_by(c, latest)).alias(f"_last_{c}") for c in fields]
+    )
+    last = last.select(*keys, "_bucket", F.struct(*[F.col(f"_last_{c}").alias(c) for c in fields]).alias("_last"))
     wb = Window.partitionBy(*keys).orderBy("_bucket")
     boundary = last.select(*keys, "_bucket", F.lag("_last").over(wb).alias("_prev_bucket"))
     joined = wf.join(boundary, keys + ["_bucket"], "left")
     prev = F.coalesce(F.col("_prev"), F.col("_prev_bucket"))
     return joined.select(
-        *[c for c in joined.columns if c not in ("_prev", "_prev_bucket", "_bucket", "_last")],
+        *[c for c in joined.columns if c not in ("_prev", "_prev_bucket", "_bucket")],
         *[prev[c].alias(prefix + c) for c in fields],
     )
 

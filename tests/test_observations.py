@@ -122,3 +122,27 @@ def test_empty_minutes_daily(odd):
     assert set(got) == set(want)
     for k, (e, c) in want.items():
         assert math.isclose(got[k][0], e, abs_tol=1e-6) and math.isclose(got[k][1], c, abs_tol=1e-6)
+
+
+def _observations(spark, rows):
+    """Observations of one station from (day, hour, bikes, locks)."""
+    values = [(7, dt.datetime(2020, 9, d, h), "n", bikes, locks, True) for d, h, bikes, locks in rows]
+    return spark.createDataFrame(values, "station_key int, updated_at timestamp, network string, bikes long, locks long, valid boolean")
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_episodes_over_several_days(spark):
+    at = lambda d, h: dt.datetime(2020, 9, d, h)
+    obs = _observations(spark, [(1, 22, 3, 3), (1, 23, 0, 6), (2, 1, 0, 6), (4, 5, 0, 6), (4, 6, 6, 0), (5, 7, 1, 5), (6, 0, 0, 6), (7, 0, 0, 6)])
+    episodes = OB.empty_full_episodes(obs)
+    got = [tuple(r) for r in episodes.orderBy("started_at").collect()]
+    assert got == [
+        (7, "empty", at(1, 23), at(4, 5), at(4, 6), 3),
+        (7, "full", at(4, 6), at(4, 6), at(5, 7), 1),
+        (7, "empty", at(6, 0), at(7, 0), None, 2),
+    ]
+    # Grouping by sorting would sort all observations once more.
+    assert "SortAggregate" not in _plan(episodes)
