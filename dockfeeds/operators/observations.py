@@ -51,7 +51,9 @@ def valid_observations(obs: DataFrame) -> DataFrame:
 
 def station_network(obs: DataFrame) -> DataFrame:
     """Each station's network: that of its latest observation."""
-    return obs.groupBy("station_key").agg(F.max_by("network", "updated_at").alias("network"))
+    # By network first: times are grouped by hash, whereas names would need a sort of all observations.
+    latest = obs.groupBy("station_key", "network").agg(F.max("updated_at").alias("updated_at"))
+    return latest.groupBy("station_key").agg(F.max_by("network", "updated_at").alias("network"))
 
 
 def latest_station_status(obs: DataFrame, meta: DataFrame, as_of=None) -> DataFrame:

@@ -146,3 +146,9 @@ def test_episodes_over_several_days(spark):
     ]
     # Grouping by sorting would sort all observations once more.
     assert "SortAggregate" not in _plan(episodes)
+
+
+def test_network_of_a_station_groups_observations_by_hash(spark):
+    networks = OB.station_network(_observations(spark, [(1, 22, 3, 3), (2, 1, 0, 6)]))
+    assert [tuple(r) for r in networks.collect()] == [(7, "n")]
+    assert "HashAggregate(keys=[station_key" in _plan(networks)
